@@ -22,12 +22,17 @@ NO_SERIES = ""
 
 
 def momentum(grid: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
-    """Multi-window standardized momentum per key: ``book_id, instrument_id, trade_date, asset_ord, mom``.
+    """Multi-window standardized momentum, book-dates with no value dropped."""
+    return drop_empty_dates(momentum_cells(grid, cfg), "mom")
+
+
+def momentum_cells(grid: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
+    """Multi-window standardized momentum per grid row: ``book_id, instrument_id, trade_date, asset_ord, mom``.
 
     For each window ``w`` the rolling Sharpe ratio is z-scored over ``z_lookback``
     rows; ``mom`` is the sum of the non-NULL z-scores divided by the number of
-    windows (so warm-up values shrink), NULL when all are NULL. Book-dates where every
-    member's momentum is NULL are dropped.
+    windows (so warm-up values shrink), NULL when all are NULL. ``momentum`` then drops
+    the book-dates where every member's momentum is NULL.
     """
     df = rolling_sharpe(log_returns(grid), cfg.windows)
     zs = []
@@ -37,8 +42,7 @@ def momentum(grid: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
         zs.append(F.col(name))
     total = sum((F.coalesce(z, F.lit(0.0)) for z in zs[1:]), F.coalesce(zs[0], F.lit(0.0)))
     mom = F.when(F.coalesce(*zs).isNotNull(), total / F.lit(float(len(zs))))
-    out = df.select(*KEY, "asset_ord", mom.alias("mom"))
-    return drop_empty_dates(out, "mom")
+    return df.select(*KEY, "asset_ord", mom.alias("mom"))
 
 
 def _carry_panel(clean_curve: DataFrame) -> DataFrame:
@@ -59,6 +63,12 @@ def _carry_panel(clean_curve: DataFrame) -> DataFrame:
 
 def carry_proxy(clean_curve: DataFrame, book_assets: DataFrame, instruments: DataFrame,
                 cfg: BacktestConfig = DEFAULT) -> DataFrame:
+    """Standardized carry, book-dates with no value dropped."""
+    return drop_empty_dates(carry_cells(clean_curve, book_assets, instruments, cfg), "carry")
+
+
+def carry_cells(clean_curve: DataFrame, book_assets: DataFrame, instruments: DataFrame,
+                cfg: BacktestConfig = DEFAULT) -> DataFrame:
     """Standardized carry per book member on the curve calendar: ``book_id, instrument_id, trade_date, carry``.
 
     ``raw = rate of the member's series * carry_sign`` (a member with no series, or
@@ -83,11 +93,15 @@ def carry_proxy(clean_curve: DataFrame, book_assets: DataFrame, instruments: Dat
                ratio(raw - F.avg(raw).over(frame), F.stddev_samp(raw).over(frame)))
     zpanel = panel.select("series", "carry_sign", DATE, z.alias("carry"))
     # bounded build side: (curve series x signs) x curve calendar days
-    carry = mem.join(F.broadcast(zpanel), ["series", "carry_sign"]).select(*KEY, "carry")
-    return drop_empty_dates(carry, "carry")
+    return mem.join(F.broadcast(zpanel), ["series", "carry_sign"]).select(*KEY, "carry")
 
 
 def blended_score(mom: DataFrame, carry: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
+    """Blended score, book-dates with no value dropped."""
+    return drop_empty_dates(score_cells(mom, carry, cfg), "score")
+
+
+def score_cells(mom: DataFrame, carry: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
     """``w_mom * mom + w_carry * carry`` on momentum's rows (carry missing or NULL counts 0).
 
     When a book's carry shares some instruments with its momentum, the book's other
@@ -98,14 +112,18 @@ def blended_score(mom: DataFrame, carry: DataFrame, cfg: BacktestConfig = DEFAUL
     flagged = (mom.join(shared.withColumn("_shared", F.lit(True)), PAIR, "left")
                .join(shared.select(BOOK).distinct().withColumn("_book_shares", F.lit(True)), BOOK, "left"))
     kept = flagged.filter(F.col("_shared").isNotNull() | F.col("_book_shares").isNull())
-    scored = (kept.join(carry.select(*KEY, "carry"), KEY, "left")
-              .withColumn("score", F.lit(cfg.w_mom) * F.col("mom")
-                          + F.lit(cfg.w_carry) * F.coalesce(F.col("carry"), F.lit(0.0)))
-              .select(*KEY, "asset_ord", "mom", "score"))
-    return drop_empty_dates(scored, "score")
+    return (kept.join(carry.select(*KEY, "carry"), KEY, "left")
+            .withColumn("score", F.lit(cfg.w_mom) * F.col("mom")
+                        + F.lit(cfg.w_carry) * F.coalesce(F.col("carry"), F.lit(0.0)))
+            .select(*KEY, "asset_ord", "mom", "score"))
 
 
 def momentum_labels(mom: DataFrame, grid: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
+    """Momentum labels, book-dates with no label dropped."""
+    return drop_empty_dates(label_cells(mom, grid, cfg), "label")
+
+
+def label_cells(mom: DataFrame, grid: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
     """1 when the sign of the ``horizon``-row forward return equals momentum's sign, else 0.
 
     An unknown forward return gives 0 (so the last ``horizon`` rows are 0). With a
@@ -118,8 +136,7 @@ def momentum_labels(mom: DataFrame, grid: DataFrame, cfg: BacktestConfig = DEFAU
         label = F.when(F.col("mom").isNotNull() & (F.abs("mom") > cfg.hurdle), agree)
     else:
         label = agree
-    out = mom.join(fwd, KEY, "left").select(*KEY, "asset_ord", "mom", label.alias("label"))
-    return drop_empty_dates(out, "label")
+    return mom.join(fwd, KEY, "left").select(*KEY, "asset_ord", "mom", label.alias("label"))
 
 
 def training_set(score: DataFrame, labels: DataFrame) -> DataFrame:

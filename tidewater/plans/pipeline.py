@@ -82,34 +82,45 @@ class Pipeline:
     def prices(self) -> DataFrame:
         return panel.price_scan(self.clean_marks, self.book_assets, self.cfg.start)
 
+    @cached_property
+    def stored_prices(self) -> DataFrame:
+        """The price scan materialised once: the grid reads it three times."""
+        return workspace.checkpoint(self.prices)
+
     @cached_property
     def grid(self) -> DataFrame:
-        return panel.densify(self.prices, self.book_assets)
+        return workspace.checkpoint(panel.densify(self.stored_prices, self.book_assets))
 
     @cached_property
     def roles(self) -> DataFrame:
         return asset_roles(self.book_assets, self.instruments)
 
     # ---- signals ---------------------------------------------------------
+    # Each signal is materialised once before its empty-date filter (a self-join)
+    # and once after it, so downstream steps never recompute the windows.
     @cached_property
     def momentum(self) -> DataFrame:
-        return signals.momentum(self.grid, self.cfg)
+        cells = workspace.checkpoint(signals.momentum_cells(self.grid, self.cfg))
+        return workspace.checkpoint(panel.drop_empty_dates(cells, "mom"))
 
     @cached_property
     def carry(self) -> DataFrame:
-        return signals.carry_proxy(self.clean_curve, self.book_assets, self.instruments, self.cfg)
+        cells = workspace.checkpoint(signals.carry_cells(self.clean_curve, self.book_assets, self.instruments, self.cfg))
+        return workspace.checkpoint(panel.drop_empty_dates(cells, "carry"))
 
     @cached_property
     def score(self) -> DataFrame:
-        return signals.blended_score(self.momentum, self.carry, self.cfg)
+        cells = workspace.checkpoint(signals.score_cells(self.momentum, self.carry, self.cfg))
+        return workspace.checkpoint(panel.drop_empty_dates(cells, "score"))
 
     @cached_property
     def labels(self) -> DataFrame:
-        return signals.momentum_labels(self.momentum, self.grid, self.cfg)
+        cells = workspace.checkpoint(signals.label_cells(self.momentum, self.grid, self.cfg))
+        return workspace.checkpoint(panel.drop_empty_dates(cells, "label"))
 
     @cached_property
     def training(self) -> DataFrame:
-        return signals.training_set(self.score, self.labels)
+        return workspace.checkpoint(signals.training_set(self.score, self.labels))
 
     @cached_property
     def returns(self) -> DataFrame:
