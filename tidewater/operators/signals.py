@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.config import DEFAULT, BacktestConfig
 from tidewater.functions.columns import (BOOK, BOOK_DATE, DATE, INSTRUMENT, KEY, PAIR,
-                                         keep_groups, ratio, running, trailing)
+                                         keep_groups, ratio, running)
 from tidewater.operators.panel import drop_empty_dates, members
 from tidewater.operators.windows import (forward_returns, log_returns, rolling_sharpe,
                                          rolling_zscore, sharpe_column)
@@ -87,11 +87,9 @@ def carry_cells(clean_curve: DataFrame, book_assets: DataFrame, instruments: Dat
            .select(BOOK, INSTRUMENT, "series", "carry_sign"))
     signs = mem.select("series", "carry_sign").distinct()
     panel = _carry_panel(clean_curve).join(F.broadcast(signs), "series")
-    frame = trailing(Window.partitionBy("series", "carry_sign").orderBy(DATE), cfg.z_lookback)
-    raw = F.col("rate_pct") * F.col("carry_sign")
-    z = F.when(raw.isNotNull() & (F.count(raw).over(frame) >= cfg.z_lookback // 4),
-               ratio(raw - F.avg(raw).over(frame), F.stddev_samp(raw).over(frame)))
-    zpanel = panel.select("series", "carry_sign", DATE, z.alias("carry"))
+    raw = panel.withColumn("_raw", F.col("rate_pct") * F.col("carry_sign"))
+    zpanel = (rolling_zscore(raw, "_raw", cfg.z_lookback, out="carry", partition=["series", "carry_sign"])
+              .select("series", "carry_sign", DATE, "carry"))
     # bounded build side: (curve series x signs) x curve calendar days
     return mem.join(F.broadcast(zpanel), ["series", "carry_sign"]).select(*KEY, "carry")
 

@@ -25,8 +25,8 @@ def _parsed(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("_text"), ",", -1)
     date_s = F.trim(F.element_at(F.col("_fields"), 1))
     value_s = F.trim(F.element_at(F.col("_fields"), 2))
-    parsed_date = F.try_to_date(date_s, F.lit("yyyy-MM-dd"))
-    value = F.col("_value_s").try_cast("double")
+    parsed_date = F.expr("try_to_date(_date_s, 'yyyy-MM-dd')")
+    value = F.expr("try_cast(_value_s AS double)")
     return (lines
             .withColumn("_text", text)
             .filter(F.col("line_no") > 1)
