@@ -86,5 +86,19 @@ def with_group_stats(df: DataFrame, keys: list[str], **aggs: Column) -> DataFram
     return df.join(stats, keys, "left")
 
 
+# largest row count a table may have to be broadcast to every task by name
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for a broadcast join when it holds at most ``max_rows`` rows, else unchanged.
+
+    Counting is one action over ``df``, so call it on small or already materialised
+    tables. Beyond the bound the join stays a shuffle join (which adaptive execution
+    may still turn into a broadcast if the measured size turns out small).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def keep_groups(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(groups.select(*keys).distinct(), keys, "left_semi")

@@ -78,7 +78,7 @@ def densify(prices: DataFrame, book_assets: DataFrame, rows_per_task: int = GRID
 def drop_empty_dates(df: DataFrame, value: str) -> DataFrame:
     """Drop book-dates on which every row's ``value`` is NULL; NULL cells elsewhere stay."""
     alive = df.groupBy(*BOOK_DATE).agg(F.count(value).alias("_n")).filter(F.col("_n") > 0)
-    return keep_groups(df, alive, BOOK_DATE)
+    return keep_groups(df, alive, BOOK_DATE).select(*df.columns)
 
 
 def forward_fill(df: DataFrame, value: str = "price", out: str | None = None) -> DataFrame:

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater import workspace
 from tidewater.config import DEFAULT, BacktestConfig
 from tidewater.functions.columns import (BOOK, BOOK_DATE, DATE, INSTRUMENT, KEY, PAIR,
-                                         keep_groups, ratio, running)
+                                         bounded_broadcast, keep_groups, ratio, running)
 from tidewater.operators.panel import drop_empty_dates, members
 from tidewater.operators.windows import (forward_returns, log_returns, rolling_sharpe,
                                          rolling_zscore, sharpe_column)
@@ -81,17 +82,18 @@ def carry_cells(clean_curve: DataFrame, book_assets: DataFrame, instruments: Dat
     mem = (members(book_assets).select(BOOK, INSTRUMENT)
            .join(instruments.select(INSTRUMENT, "curve_series", "carry_sign"), INSTRUMENT, "left")
            .withColumn("_series", F.upper(F.trim("curve_series")))
-           .join(F.broadcast(published.withColumn("_known", F.lit(True))), "_series", "left")
+           .join(bounded_broadcast(published.withColumn("_known", F.lit(True))), "_series", "left")
            .withColumn("series", F.when(F.col("_known"), F.col("_series")).otherwise(F.lit(NO_SERIES)))
            .withColumn("carry_sign", F.coalesce(F.col("carry_sign"), F.lit(1)))
            .select(BOOK, INSTRUMENT, "series", "carry_sign"))
-    signs = mem.select("series", "carry_sign").distinct()
-    panel = _carry_panel(clean_curve).join(F.broadcast(signs), "series")
+    signs = workspace.checkpoint(mem.select("series", "carry_sign").distinct())
+    panel = _carry_panel(clean_curve).join(bounded_broadcast(signs), "series")
     raw = panel.withColumn("_raw", F.col("rate_pct") * F.col("carry_sign"))
-    zpanel = (rolling_zscore(raw, "_raw", cfg.z_lookback, out="carry", partition=["series", "carry_sign"])
-              .select("series", "carry_sign", DATE, "carry"))
-    # bounded build side: (curve series x signs) x curve calendar days
-    return mem.join(F.broadcast(zpanel), ["series", "carry_sign"]).select(*KEY, "carry")
+    zpanel = workspace.checkpoint(
+        rolling_zscore(raw, "_raw", cfg.z_lookback, out="carry", partition=["series", "carry_sign"])
+        .select("series", "carry_sign", DATE, "carry"))
+    # build side: (curve series x signs) x curve calendar days, checked before broadcasting
+    return mem.join(bounded_broadcast(zpanel), ["series", "carry_sign"]).select(*KEY, "carry")
 
 
 def blended_score(mom: DataFrame, carry: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
