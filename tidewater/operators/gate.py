@@ -14,24 +14,27 @@ Per model group (a book, or a book within a walk-forward segment):
 The fits are distributed Newton iterations: every model of every group advances at
 once, and each iteration is a single grouped aggregation of gradient and Hessian
 sums over the training rows (map-side pre-aggregated, so a group of any size never
-sits in one task). Only the per-model sums and parameters (a few numbers per model)
-come back to the driver, which takes the Newton step (a proximal step for the L1
-term, from coordinate-descent practice for elastic nets, Friedman, Hastie and
-Tibshirani 2010) and halves steps that would raise the objective.
+sits in one task). The per-model state (parameters, best point, objective) is a
+small DataFrame, one row per model, updated column-wise and checkpointed every
+iteration; the driver only learns how many models are still active. The step is a
+proximal Newton step for the L1 term (from coordinate-descent practice for elastic
+nets, Friedman, Hastie and Tibshirani 2010), and steps that would raise the
+objective are halved.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater import workspace
 from tidewater.config import DEFAULT, BacktestConfig
-from tidewater.functions.columns import DATE
+from tidewater.functions.columns import BROADCAST_MAX_ROWS, DATE
 
 FOLD = "fold"
+# Newton iterations between two checkpoints of the model state
+LINEAGE_CUT_STEPS = 5
 MODEL_FOLD = "model_fold"
 
 
@@ -85,54 +88,97 @@ def _sigmoid(m):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
 
 
-def _schema(keys: list[str], rows: DataFrame, names: list[str]) -> str:
-    types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-    parts = [f"{k} {'int' if k in (MODEL_FOLD, FOLD) else types[k]}" for k in keys]
-    return ", ".join(parts + [f"{n} double" for n in names])
+def _l1_distance(xs, ys):
+    return sum((F.abs(a - b) for a, b in zip(xs, ys)), F.lit(0.0))
 
 
-def _soft(u: float, t: float) -> float:
-    return math.copysign(max(abs(u) - t, 0.0), u)
+def _is_finite(c):
+    return ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
-class _Newton:
-    """Driver-side bookkeeping of many small Newton fits advanced together.
+def _newton(state: DataFrame, data: DataFrame, keys: list[str], params: list[str], sums: list,
+            objective, step, cfg: BacktestConfig, carried: list[str] = ()) -> DataFrame:
+    """Advance many small Newton fits together; the state of every model stays a DataFrame.
 
-    Each model keeps its current point, the best point accepted so far and its
-    objective. A point whose objective exceeds the best one is not stepped from: the
-    step is halved instead. A model is done when a step moves less than ``tol``.
-    """
+    ``state`` holds one row per model: ``keys``, the parameters ``params``, and any
+    ``carried`` per-model constants. Each iteration joins the active models'
+    parameters to ``data``, reduces ``sums`` per model in one grouped aggregation
+    (partial aggregation map-side), and updates the state column-wise:
+
+    - a point whose ``objective`` exceeds the best accepted one is not stepped from;
+      the step back toward the best point is halved instead;
+    - otherwise the point becomes the best one and ``step`` gives the next point;
+    - a model is done when a step moves less than the tolerance (L1 distance), or
+      when the step is not finite (the point is then kept).
 
-    def __init__(self, start: dict, tol: float, max_steps: int):
-        self.state = {k: {"x": tuple(x), "best": None, "done": False} for k, x in start.items()}
-        self.tol = tol
-        self.max_steps = max_steps
-
-    def active(self) -> list:
-        return [k for k, s in self.state.items() if not s["done"]]
-
-    def update(self, k, obj: float, step) -> None:
-        s = self.state[k]
-        x = s["x"]
-        best = s["best"]
-        if best is not None and obj > best[0] + 1e-13 * abs(best[0]):
-            half = tuple((a + b) / 2 for a, b in zip(x, best[1]))
-            if sum(abs(a - b) for a, b in zip(half, best[1])) < self.tol:
-                s["x"], s["done"] = best[1], True
-            else:
-                s["x"] = half
-            return
-        s["best"] = (obj, x)
-        new = step(x)
-        if not all(math.isfinite(v) for v in new):
-            s["done"] = True
-            return
-        if sum(abs(a - b) for a, b in zip(new, x)) < self.tol:
-            s["done"] = True
-        s["x"] = new
-
-    def result(self) -> dict:
-        return {k: s["x"] for k, s in self.state.items()}
+    The state (a few numbers per model) is persisted every iteration and checkpointed
+    every ``LINEAGE_CUT_STEPS`` iterations, so a lost executor recomputes at most
+    that many steps; the only value that reaches the driver is the number of models
+    still active. Returns the
+    final state with ``keys`` and ``params``.
+    """
+    tol = cfg.newton_tolerance
+    best = ["_best_" + p for p in params]
+    new = ["_new_" + p for p in params]
+    state = (state.withColumn("_best_obj", F.lit(None).cast("double"))
+             .select(*keys, *params, *carried, "_best_obj",
+                     *[F.lit(None).cast("double").alias(b) for b in best], F.lit(False).alias("_done")))
+    state = workspace.checkpoint(state)
+    n_active = state.count()
+    for i in range(cfg.max_newton_steps):
+        if n_active == 0:
+            break
+        active = state.filter(~F.col("_done")).select(*keys, *params, *carried)
+        if n_active <= BROADCAST_MAX_ROWS:
+            active = F.broadcast(active)
+        reduced = data.join(active, keys, "inner").groupBy(*keys).agg(*sums)
+        joined = state.join(reduced, keys, "left")
+        x = [F.col(p) for p in params]
+        bx = [F.col(b) for b in best]
+        obj = objective(*x)
+        worse = (F.col("_best_obj").isNotNull()
+                 & (obj > F.col("_best_obj") + F.lit(1e-13) * F.abs(F.col("_best_obj"))))
+        half = [(a + b) / 2 for a, b in zip(x, bx)]
+        half_close = _l1_distance(half, bx) < tol
+        nxt = step(*x)
+        finite = _is_finite(nxt[0])
+        for c in nxt[1:]:
+            finite = finite & _is_finite(c)
+        live = ~F.col("_done") & F.col("loss").isNotNull()
+        stepped = joined.select(*keys, *params, *carried, "_best_obj", *best, "_done", "loss",
+                                *[c.alias(n) for c, n in zip(nxt, new)], worse.alias("_worse"),
+                                *[h.alias("_half_" + p) for h, p in zip(half, params)],
+                                half_close.alias("_half_close"), F.coalesce(finite, F.lit(False)).alias("_finite"),
+                                obj.alias("_obj"))
+        w = F.col("_worse")
+        upd = []
+        for p, b, n in zip(params, best, new):
+            upd.append(F.when(~live, F.col(p))
+                       .when(w, F.when(F.col("_half_close"), F.col(b)).otherwise(F.col("_half_" + p)))
+                       .when(~F.col("_finite"), F.col(p))
+                       .otherwise(F.col(n)).alias(p))
+        for p, b in zip(params, best):
+            upd.append(F.when(live & ~w, F.col(p)).otherwise(F.col(b)).alias(b))
+        upd.append(F.when(live & ~w, F.col("_obj")).otherwise(F.col("_best_obj")).alias("_best_obj"))
+        moved_less = _l1_distance([F.col(n) for n in new], [F.col(p) for p in params]) < tol
+        upd.append(F.when(~live, F.col("_done"))
+                   .when(w, F.col("_half_close"))
+                   .when(~F.col("_finite"), F.lit(True))
+                   .otherwise(moved_less).alias("_done"))
+        previous = state
+        state = (stepped.select(*keys, *carried, *upd)
+                 .select(*keys, *params, *carried, "_best_obj", *best, "_done"))
+        if (i + 1) % LINEAGE_CUT_STEPS == 0:
+            state = workspace.checkpoint(state)
+        else:
+            state = state.persist(StorageLevel.MEMORY_AND_DISK)
+        n_active = state.filter(~F.col("_done")).count()
+        previous.unpersist()
+    return state.select(*keys, *params)
+
+
+def _soft_threshold(u, t: float):
+    return F.signum(u) * F.greatest(F.abs(u) - F.lit(t), F.lit(0.0))
 
 
 def _train_rows(rows: DataFrame, groups: list[str], n_folds: int) -> DataFrame:
@@ -147,46 +193,39 @@ def fit(rows: DataFrame, groups: list[str], cfg: BacktestConfig = DEFAULT) -> Da
 
     ``rows`` carries ``groups``, ``fold``, ``z`` and ``label``. A group-fold whose
     training rows hold fewer than ``min_class_rows`` of either class gets no model.
+    Each Newton step solves the intercept exactly and takes a proximal step on the
+    coefficient (soft-thresholding by the L1 penalty), both from the 2x2 Hessian.
     """
-    spark = rows.sparkSession
     keys = groups + [MODEL_FOLD]
     data = workspace.checkpoint(_train_rows(rows, groups, cfg.n_folds))
-    counts = data.groupBy(*keys).agg(F.sum("label").alias("n1"), F.count(F.lit(1)).alias("n")).collect()
-    eligible = [tuple(r[k] for k in keys) for r in counts
-                if r["n1"] >= cfg.min_class_rows and r["n"] - r["n1"] >= cfg.min_class_rows]
+    k = cfg.min_class_rows
+    start = (data.groupBy(*keys).agg(F.sum("label").alias("n1"), F.count(F.lit(1)).alias("n"))
+             .filter((F.col("n1") >= k) & (F.col("n") - F.col("n1") >= k))
+             .select(*keys, F.lit(0.0).alias("w"), F.lit(0.0).alias("b")))
     l1, l2 = cfg.l1_penalty, cfg.l2_penalty
-    newton = _Newton({k: (0.0, 0.0) for k in eligible}, cfg.newton_tolerance, cfg.max_newton_steps)
     m = F.col("b") + F.col("w") * F.col("z")
     p = _sigmoid(m)
     v = p * (1 - p)
     y = F.col("label").cast("double")
     z = F.col("z")
-    for _ in range(cfg.max_newton_steps):
-        active = newton.active()
-        if not active:
-            break
-        params = spark.createDataFrame([k + newton.state[k]["x"] for k in active], _schema(keys, rows, ["w", "b"]))
-        sums = (data.join(params, keys, "inner").groupBy(*keys)
-                .agg(F.sum(_softplus(m) - y * m).alias("loss"),
-                     F.sum(p - y).alias("g0"), F.sum((p - y) * z).alias("g1"),
-                     F.sum(v).alias("h0"), F.sum(v * z).alias("h1"), F.sum(v * z * z).alias("h2"))
-                .collect())
-        for r in sums:
-            k = tuple(r[c] for c in keys)
-            w, b = newton.state[k]["x"]
-
-            def step(x, r=r):
-                w, b = x
-                h0 = max(r["h0"], 1e-300)
-                h = r["h2"] - r["h1"] * r["h1"] / h0
-                u = h * w - (r["g1"] - r["h1"] * r["g0"] / h0)
-                w_new = _soft(u, l1) / (h + 2 * l2)
-                return w_new, b - (r["g0"] + r["h1"] * (w_new - w)) / h0
-
-            newton.update(k, r["loss"] + l1 * abs(w) + l2 * w * w, step)
-    final = [k + x for k, x in newton.result().items()]
-    return (spark.createDataFrame(final, _schema(keys, rows, ["coef", "intercept"]))
-            .withColumnRenamed(MODEL_FOLD, FOLD))
+    sums = [F.sum(_softplus(m) - y * m).alias("loss"),
+            F.sum(p - y).alias("g0"), F.sum((p - y) * z).alias("g1"),
+            F.sum(v).alias("h0"), F.sum(v * z).alias("h1"), F.sum(v * z * z).alias("h2")]
+
+    def objective(w, b):
+        return F.col("loss") + F.lit(l1) * F.abs(w) + F.lit(l2) * w * w
+
+    def step(w, b):
+        h0 = F.greatest(F.col("h0"), F.lit(1e-300))
+        h1 = F.col("h1")
+        h = F.col("h2") - h1 * h1 / h0
+        u = h * w - (F.col("g1") - h1 * F.col("g0") / h0)
+        w_new = _soft_threshold(u, l1) / (h + F.lit(2 * l2))
+        return [w_new, b - (F.col("g0") + h1 * (w_new - w)) / h0]
+
+    out = _newton(start, data, keys, ["w", "b"], sums, objective, step, cfg)
+    return out.select(*groups, F.col(MODEL_FOLD).alias(FOLD), F.col("w").alias("coef"),
+                      F.col("b").alias("intercept"))
 
 
 def calibrate(rows: DataFrame, models: DataFrame, groups: list[str], cfg: BacktestConfig = DEFAULT) -> DataFrame:
@@ -196,56 +235,44 @@ def calibrate(rows: DataFrame, models: DataFrame, groups: list[str], cfg: Backte
     ``1 / (1 + exp(-(cal_a * margin + cal_b)))``; when the model's coefficient is 0 the
     margins are constant, so ``cal_a = 0`` and only ``cal_b`` is fitted.
     """
-    spark = rows.sparkSession
     keys = groups + [FOLD]
     held = (rows.select(*groups, FOLD, "z", "label")
             .join(models.select(*keys, "coef", "intercept"), keys, "inner")
-            .withColumn("_m", F.col("intercept") + F.col("coef") * F.col("z")))
+            .withColumn("_m", F.col("intercept") + F.col("coef") * F.col("z"))
+            .select(*keys, "_m", "label"))
     held = workspace.checkpoint(held)
-    counts = held.groupBy(*keys).agg(F.sum("label").alias("n1"), F.count(F.lit(1)).alias("n"),
-                                     F.first("coef").alias("coef")).collect()
-    info = {}
-    start = {}
-    for r in counts:
-        k = tuple(r[c] for c in keys)
-        n1, n0 = r["n1"], r["n"] - r["n1"]
-        info[k] = {"t1": (n1 + 1) / (n1 + 2), "t0": 1 / (n0 + 2), "flat": r["coef"] == 0}
-        start[k] = (0.0, math.log((n1 + 1) / (n0 + 1)))
-    newton = _Newton(start, cfg.newton_tolerance, cfg.max_newton_steps)
+    n1 = F.col("n1")
+    n0 = F.col("n") - F.col("n1")
+    start = (held.groupBy(*keys).agg(F.sum("label").alias("n1"), F.count(F.lit(1)).alias("n"))
+             .join(models.select(*keys, "coef"), keys, "inner")
+             .select(*keys, F.lit(0.0).alias("a"), F.log((n1 + 1) / (n0 + 1)).alias("c"),
+                     ((n1 + 1) / (n1 + 2)).alias("t1"), (F.lit(1.0) / (n0 + 2)).alias("t0"),
+                     (F.col("coef") == 0).alias("flat")))
     s_ = F.col("a") * F.col("_m") + F.col("c")
     p = _sigmoid(s_)
     v = p * (1 - p)
     t = F.when(F.col("label") == 1, F.col("t1")).otherwise(F.col("t0"))
     mm = F.col("_m")
-    for _ in range(cfg.max_newton_steps):
-        active = newton.active()
-        if not active:
-            break
-        params = spark.createDataFrame(
-            [k + newton.state[k]["x"] + (info[k]["t1"], info[k]["t0"]) for k in active],
-            _schema(keys, rows, ["a", "c", "t1", "t0"]))
-        sums = (held.join(params, keys, "inner").groupBy(*keys)
-                .agg(F.sum(_softplus(s_) - t * s_).alias("loss"),
-                     F.sum((p - t) * mm).alias("ga"), F.sum(p - t).alias("gc"),
-                     F.sum(v * mm * mm).alias("haa"), F.sum(v * mm).alias("hac"), F.sum(v).alias("hcc"))
-                .collect())
-        for r in sums:
-            k = tuple(r[c] for c in keys)
-            flat = info[k]["flat"]
-
-            def step(x, r=r, flat=flat):
-                a, c = x
-                hcc = max(r["hcc"], 1e-300)
-                det = r["haa"] * hcc - r["hac"] * r["hac"]
-                if flat or det <= 1e-14 * max(r["haa"] * hcc, 1e-300):
-                    return 0.0 if flat else a, c - r["gc"] / hcc
-                da = -(hcc * r["ga"] - r["hac"] * r["gc"]) / det
-                dc = -(r["haa"] * r["gc"] - r["hac"] * r["ga"]) / det
-                return a + da, c + dc
-
-            newton.update(k, r["loss"], step)
-    final = [k + x for k, x in newton.result().items()]
-    return spark.createDataFrame(final, _schema(keys, rows, ["cal_a", "cal_b"]))
+    sums = [F.sum(_softplus(s_) - t * s_).alias("loss"),
+            F.sum((p - t) * mm).alias("ga"), F.sum(p - t).alias("gc"),
+            F.sum(v * mm * mm).alias("haa"), F.sum(v * mm).alias("hac"), F.sum(v).alias("hcc")]
+
+    def objective(a, c):
+        return F.col("loss")
+
+    def step(a, c):
+        hcc = F.greatest(F.col("hcc"), F.lit(1e-300))
+        haa, hac, ga, gc = F.col("haa"), F.col("hac"), F.col("ga"), F.col("gc")
+        det = haa * hcc - hac * hac
+        singular = F.col("flat") | (det <= F.lit(1e-14) * F.greatest(haa * hcc, F.lit(1e-300)))
+        da = -F.try_divide(hcc * ga - hac * gc, det)
+        dc = -F.try_divide(haa * gc - hac * ga, det)
+        a_new = F.when(singular, F.when(F.col("flat"), F.lit(0.0)).otherwise(a)).otherwise(a + da)
+        c_new = F.when(singular, c - gc / hcc).otherwise(c + dc)
+        return [a_new, c_new]
+
+    out = _newton(start, held, keys, ["a", "c"], sums, objective, step, cfg, carried=["t1", "t0", "flat"])
+    return out.select(*keys, F.col("a").alias("cal_a"), F.col("c").alias("cal_b"))
 
 
 def predict(rows: DataFrame, models: DataFrame, calibration: DataFrame, groups: list[str],
