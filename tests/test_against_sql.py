@@ -26,6 +26,19 @@ CASES = {
     "rolling_volatility": (X.ROLLING_VOLATILITY_SQL, KEY),
     "momentum": (X.MOMENTUM_SQL, KEY),
     "asset_roles": (X.ASSET_ROLES_SQL, ["book_id"]),
+    "drop_empty_dates": (X.DROP_EMPTY_DATES_SQL, KEY),
+    "forward_fill": (X.FORWARD_FILL_SQL, KEY),
+    "gap_limited_fill": (X.GAP_LIMITED_FILL_SQL, KEY),
+    "panel_gaps": (X.PANEL_GAPS_SQL, ["book_id", "instrument_id"]),
+    "curve_panel": (X.CURVE_PANEL_SQL, ["cal_date", "series"]),
+    "carry_proxy": (X.CARRY_PROXY_SQL, KEY),
+    "blended_score": (X.BLENDED_SCORE_SQL, KEY),
+    "momentum_labels": (X.MOMENTUM_LABELS_SQL, KEY),
+    "training_set": (X.TRAINING_SET_SQL, KEY),
+    "majority_label": (X.MAJORITY_LABEL_SQL, ["book_id", "trade_date"]),
+    "breadth": (X.BREADTH_SQL, ["book_id", "trade_date"]),
+    "regime_flag": (X.REGIME_FLAG_SQL, ["book_id", "trade_date"]),
+    "latest_snapshot": (X.LATEST_SNAPSHOT_SQL, KEY),
 }
 
 
@@ -37,7 +50,8 @@ def test_job_matches_sql(spark, data_dir, name):
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", ["marks_ingest", "marks_quality_report", "curve_ingest", "momentum"])
+@pytest.mark.parametrize("name", ["marks_ingest", "marks_quality_report", "curve_ingest", "momentum",
+                                  "panel_gaps", "curve_panel", "carry_proxy", "training_set"])
 def test_odd_tables_match_sql(spark, data_dir, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     root = f"{data_dir}/odd"

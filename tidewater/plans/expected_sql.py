@@ -145,3 +145,143 @@ SELECT vendor, trade_date,
        CAST(sum(n_bad) AS BIGINT) AS n_bad_price
 FROM v GROUP BY vendor, trade_date
 """
+
+# the price scan without book-dates on which every price is NULL
+DROP_EMPTY_DATES_SQL = f"""
+SELECT book_id, instrument_id, trade_date, price FROM ({PRICE_SCAN_SQL}) p
+QUALIFY count(price) OVER (PARTITION BY book_id, trade_date) > 0
+"""
+
+_RUN = "PARTITION BY book_id, instrument_id ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+FORWARD_FILL_SQL = f"""
+SELECT book_id, instrument_id, trade_date, last_value(price IGNORE NULLS) OVER ({_RUN}) AS price
+FROM ({PANEL_DENSIFY_SQL}) g
+"""
+
+# fill a NULL only from a price at most 5 grid rows back
+GAP_LIMITED_FILL_SQL = f"""
+WITH r AS (
+  SELECT book_id, instrument_id, trade_date, price,
+         row_number() OVER (PARTITION BY book_id, instrument_id ORDER BY trade_date) AS rn
+  FROM ({PANEL_DENSIFY_SQL}) g
+), s AS (
+  SELECT *, last_value(CASE WHEN price IS NOT NULL THEN rn END IGNORE NULLS) OVER ({_RUN}) AS src_rn,
+            last_value(price IGNORE NULLS) OVER ({_RUN}) AS src
+  FROM r
+)
+SELECT book_id, instrument_id, trade_date,
+       coalesce(price, CASE WHEN rn - src_rn <= 5 THEN src END) AS price
+FROM s
+"""
+
+# completeness per book and instrument; a NULL run is numbered by the count of prices before it
+PANEL_GAPS_SQL = f"""
+WITH g AS ({PANEL_DENSIFY_SQL}),
+r AS (SELECT *, count(price) OVER ({_RUN}) AS run_id FROM g),
+runs AS (SELECT book_id, instrument_id, run_id, count(*) AS len FROM r WHERE price IS NULL GROUP BY ALL),
+longest AS (SELECT book_id, instrument_id, max(len) AS longest_gap FROM runs GROUP BY ALL)
+SELECT g.book_id, g.instrument_id, count(*) AS n_rows, count(*) - count(g.price) AS n_null,
+       coalesce(any_value(l.longest_gap), 0) AS longest_gap,
+       min(CASE WHEN g.price IS NOT NULL THEN g.trade_date END) AS first_price_date,
+       max(CASE WHEN g.price IS NOT NULL THEN g.trade_date END) AS last_price_date
+FROM g LEFT JOIN longest l ON l.book_id = g.book_id AND l.instrument_id = g.instrument_id
+GROUP BY g.book_id, g.instrument_id
+"""
+
+# Monday to Friday from the first to the last observation; latest non-NULL rate at or before the day
+CURVE_PANEL_SQL = f"""
+WITH cc AS ({CURVE_INGEST_SQL}),
+b AS (SELECT min(obs_date) AS lo, max(obs_date) AS hi FROM cc),
+days AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS cal_date
+         FROM b),
+cal AS (SELECT cal_date FROM days WHERE isodow(cal_date) <= 5),
+s AS (SELECT DISTINCT series FROM cc),
+nn AS (SELECT obs_date, series, rate_pct FROM cc WHERE rate_pct IS NOT NULL),
+grid AS (SELECT cal_date, series FROM cal CROSS JOIN s)
+SELECT grid.cal_date, grid.series, nn.rate_pct
+FROM grid ASOF JOIN nn ON nn.series = grid.series AND nn.obs_date <= grid.cal_date
+"""
+
+# carry: mapped series rate times sign on the curve calendar, filled forward, rolling z-score
+CARRY_PROXY_SQL = f"""
+WITH cc AS ({CURVE_INGEST_SQL}),
+cal AS (SELECT DISTINCT obs_date AS trade_date FROM cc),
+mem AS (
+  SELECT DISTINCT a.book_id, a.instrument_id,
+         CASE WHEN upper(trim(i.curve_series)) IN (SELECT series FROM cc) THEN upper(trim(i.curve_series)) END AS s,
+         coalesce(i.carry_sign, 1) AS sign
+  FROM book_assets a LEFT JOIN instruments i ON i.instrument_id = a.instrument_id
+),
+cells AS (
+  SELECT m.book_id, m.instrument_id, cal.trade_date, m.s, m.sign, cc.rate_pct
+  FROM mem m CROSS JOIN cal
+  LEFT JOIN cc ON cc.series = m.s AND cc.obs_date = cal.trade_date
+),
+f AS (
+  SELECT book_id, instrument_id, trade_date,
+         CASE WHEN s IS NULL THEN 0.0
+              ELSE last_value(rate_pct IGNORE NULLS) OVER ({_RUN}) * sign END AS raw
+  FROM cells
+),
+z AS (SELECT book_id, instrument_id, trade_date, {_zscore('raw')} AS carry FROM f)
+SELECT * FROM z QUALIFY count(carry) OVER (PARTITION BY book_id, trade_date) > 0
+"""
+
+BLENDED_SCORE_SQL = f"""
+WITH mom AS ({MOMENTUM_SQL}), car AS ({CARRY_PROXY_SQL}),
+car_pairs AS (SELECT DISTINCT book_id, instrument_id FROM car),
+shared AS (SELECT DISTINCT m.book_id FROM (SELECT DISTINCT book_id, instrument_id FROM mom) m
+           JOIN car_pairs c ON c.book_id = m.book_id AND c.instrument_id = m.instrument_id),
+kept AS (SELECT * FROM mom
+         WHERE book_id NOT IN (SELECT book_id FROM shared)
+            OR (book_id, instrument_id) IN (SELECT book_id, instrument_id FROM car_pairs)),
+s AS (SELECT k.book_id, k.instrument_id, k.trade_date, 0.8 * k.mom + 0.2 * coalesce(c.carry, 0.0) AS score
+      FROM kept k LEFT JOIN car c
+        ON c.book_id = k.book_id AND c.instrument_id = k.instrument_id AND c.trade_date = k.trade_date)
+SELECT * FROM s QUALIFY count(score) OVER (PARTITION BY book_id, trade_date) > 0
+"""
+
+# 1 when the 21-row forward return agrees in sign with momentum, NULL under the 0.01 hurdle
+MOMENTUM_LABELS_SQL = f"""
+WITH mom AS ({MOMENTUM_SQL}), fr AS ({FORWARD_RETURNS_SQL}),
+l AS (
+  SELECT m.book_id, m.instrument_id, m.trade_date,
+         CAST(CASE WHEN m.mom IS NULL OR abs(m.mom) <= 0.01 THEN NULL
+                   WHEN f.fwd_ret IS NOT NULL AND sign(f.fwd_ret) = sign(m.mom) THEN 1 ELSE 0 END AS INTEGER) AS label
+  FROM mom m LEFT JOIN fr f
+    ON f.book_id = m.book_id AND f.instrument_id = m.instrument_id AND f.trade_date = m.trade_date
+)
+SELECT * FROM l QUALIFY count(label) OVER (PARTITION BY book_id, trade_date) > 0
+"""
+
+TRAINING_SET_SQL = f"""
+SELECT s.book_id, s.instrument_id, s.trade_date, a.asset_ord, s.score, l.label
+FROM ({BLENDED_SCORE_SQL}) s
+JOIN ({MOMENTUM_LABELS_SQL}) l
+  ON l.book_id = s.book_id AND l.instrument_id = s.instrument_id AND l.trade_date = s.trade_date
+JOIN (SELECT DISTINCT book_id, instrument_id, asset_ord FROM book_assets) a
+  ON a.book_id = s.book_id AND a.instrument_id = s.instrument_id
+WHERE s.score IS NOT NULL AND l.label IS NOT NULL
+"""
+
+MAJORITY_LABEL_SQL = f"""
+SELECT book_id, trade_date, CAST(coalesce(avg(label) > 0.5, false) AS INTEGER) AS label
+FROM ({MOMENTUM_LABELS_SQL}) l GROUP BY book_id, trade_date
+"""
+
+BREADTH_SQL = f"""
+SELECT book_id, trade_date,
+       CAST(count(*) FILTER (WHERE mom > 0) AS DOUBLE) / nullif(count(mom), 0) AS breadth
+FROM ({MOMENTUM_SQL}) m GROUP BY book_id, trade_date
+"""
+
+REGIME_FLAG_SQL = f"""
+SELECT book_id, trade_date, avg(score) AS avg_score, coalesce(avg(score) > -0.10, false) AS risk_on
+FROM ({BLENDED_SCORE_SQL}) s GROUP BY book_id, trade_date
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT book_id, instrument_id, trade_date, mom FROM ({MOMENTUM_SQL}) m
+QUALIFY trade_date = max(trade_date) OVER (PARTITION BY book_id)
+"""
