@@ -39,6 +39,15 @@ CASES = {
     "breadth": (X.BREADTH_SQL, ["book_id", "trade_date"]),
     "regime_flag": (X.REGIME_FLAG_SQL, ["book_id", "trade_date"]),
     "latest_snapshot": (X.LATEST_SNAPSHOT_SQL, KEY),
+    "risk_parity_weights": (X.RISK_PARITY_WEIGHTS_SQL, KEY),
+    "gate_overlay": (X.GATE_OVERLAY_SQL, KEY),
+    "asset_caps": (X.ASSET_CAPS_SQL, KEY),
+    "cash_floor": (X.CASH_FLOOR_SQL, KEY),
+    "gross_leverage_cap": (X.GROSS_LEVERAGE_CAP_SQL, KEY),
+    "cash_sweep": (X.CASH_SWEEP_SQL, KEY),
+    "buy_and_hold_equity": (X.BUY_AND_HOLD_EQUITY_SQL, KEY),
+    "panel_align": (X.PANEL_ALIGN_SQL, KEY),
+    "returns_file_scan": (X.RETURNS_FILE_SCAN_SQL, ["book_id", "line_no"]),
 }
 
 

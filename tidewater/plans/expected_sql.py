@@ -285,3 +285,104 @@ LATEST_SNAPSHOT_SQL = f"""
 SELECT book_id, instrument_id, trade_date, mom FROM ({MOMENTUM_SQL}) m
 QUALIFY trade_date = max(trade_date) OVER (PARTITION BY book_id)
 """
+
+_BD = "PARTITION BY book_id, trade_date"
+
+# score times inverse volatility, divided by the book-date's absolute total
+RISK_PARITY_WEIGHTS_SQL = f"""
+WITH r AS (
+  SELECT s.book_id, s.instrument_id, s.trade_date,
+         s.score * CASE WHEN v.vol IS NULL THEN 1.0 ELSE 1.0 / (v.vol + 1e-8) END AS r
+  FROM ({BLENDED_SCORE_SQL}) s LEFT JOIN ({ROLLING_VOLATILITY_SQL}) v
+    ON v.book_id = s.book_id AND v.instrument_id = s.instrument_id AND v.trade_date = s.trade_date
+)
+SELECT book_id, instrument_id, trade_date,
+       coalesce(r / nullif(sum(abs(r)) OVER ({_BD}), 0), 0.0) AS weight
+FROM r
+"""
+
+# the overlay with the training score as signal (multiplier one), on base rows the training set covers
+GATE_OVERLAY_SQL = f"""
+WITH base AS ({RISK_PARITY_WEIGHTS_SQL}), tr AS ({TRAINING_SET_SQL}),
+kept AS (
+  SELECT * FROM base
+  WHERE (book_id, trade_date) IN (SELECT book_id, trade_date FROM tr)
+    AND (book_id, instrument_id) IN (SELECT book_id, instrument_id FROM tr)
+),
+j AS (
+  SELECT k.book_id, k.instrument_id, k.trade_date, k.weight AS base,
+         CASE WHEN t.score IS NULL THEN NULL WHEN t.score < 0 THEN 0.0 ELSE t.score END AS pos
+  FROM kept k LEFT JOIN tr t
+    ON t.book_id = k.book_id AND t.instrument_id = k.instrument_id AND t.trade_date = k.trade_date
+),
+s AS (SELECT *, sum(pos) OVER ({_BD}) AS total FROM j)
+SELECT book_id, instrument_id, trade_date,
+       CASE WHEN total > 0 THEN coalesce(0.3 * base + 0.7 * pos / total, 0.0) ELSE base END AS weight
+FROM s
+"""
+
+_CAPS = "(SELECT DISTINCT book_id, instrument_id, coalesce(weight_cap, 0.35) AS cap FROM book_assets)"
+
+ASSET_CAPS_SQL = f"""
+WITH o AS ({GATE_OVERLAY_SQL}),
+c AS (
+  SELECT o.book_id, o.instrument_id, o.trade_date, o.weight AS w0,
+         CASE WHEN o.weight > k.cap THEN k.cap WHEN o.weight < -k.cap THEN -k.cap ELSE o.weight END AS w
+  FROM o LEFT JOIN {_CAPS} k ON k.book_id = o.book_id AND k.instrument_id = o.instrument_id
+)
+SELECT book_id, instrument_id, trade_date, w AS weight, (w0 IS NULL OR w <> w0) AS capped FROM c
+"""
+
+CASH_FLOOR_SQL = f"""
+SELECT a.book_id, a.instrument_id, a.trade_date,
+       CASE WHEN a.instrument_id = r.cash_instrument_id AND a.weight < 0.01 THEN 0.01 ELSE a.weight END AS weight,
+       coalesce(a.instrument_id = r.cash_instrument_id AND a.weight < 0.01, false) AS raised
+FROM ({ASSET_CAPS_SQL}) a LEFT JOIN ({ASSET_ROLES_SQL}) r ON r.book_id = a.book_id
+"""
+
+GROSS_LEVERAGE_CAP_SQL = f"""
+SELECT book_id, instrument_id, trade_date,
+       CASE WHEN sum(abs(weight)) OVER ({_BD}) > 1 THEN weight / sum(abs(weight)) OVER ({_BD}) ELSE weight END AS weight
+FROM ({CASH_FLOOR_SQL}) f
+"""
+
+CASH_SWEEP_SQL = f"""
+WITH g AS ({GROSS_LEVERAGE_CAP_SQL}),
+s AS (SELECT g.*, r.cash_instrument_id, sum(g.weight) OVER (PARTITION BY g.book_id, g.trade_date) AS total
+      FROM g LEFT JOIN ({ASSET_ROLES_SQL}) r ON r.book_id = g.book_id)
+SELECT book_id, instrument_id, trade_date,
+       CASE WHEN instrument_id = cash_instrument_id AND total < 1 THEN weight + (1 - total) ELSE weight END AS weight
+FROM s
+"""
+
+BUY_AND_HOLD_EQUITY_SQL = f"""
+SELECT book_id, instrument_id, trade_date,
+       20000.0 * product(1 + greatest(coalesce(ret, 0.0), -0.99)) OVER ({_RUN}) AS equity
+FROM ({SIMPLE_RETURNS_SQL}) r
+"""
+
+PANEL_ALIGN_SQL = f"""
+WITH g AS ({PANEL_DENSIFY_SQL}), c AS ({CARRY_PROXY_SQL})
+SELECT g.book_id, g.instrument_id, g.trade_date, g.price, c.carry
+FROM g LEFT JOIN c ON c.book_id = g.book_id AND c.instrument_id = g.instrument_id AND c.trade_date = g.trade_date
+WHERE (g.book_id, g.trade_date) IN (SELECT book_id, trade_date FROM c)
+  AND (g.book_id, g.instrument_id) IN (SELECT book_id, instrument_id FROM c)
+"""
+
+# data lines after the header: edges stripped, blanks and comments skipped, two fields date,number
+RETURNS_FILE_SCAN_SQL = r"""
+WITH t AS (
+  SELECT book_id, line_no, regexp_replace(line, '^[\s\x{FEFF}]+|[\s\x{FEFF}]+$', '', 'g') AS txt
+  FROM return_files WHERE line_no > 1
+), f AS (
+  SELECT book_id, line_no, string_split(txt, ',') AS parts FROM t WHERE txt <> '' AND NOT starts_with(txt, '#')
+), v AS (
+  SELECT book_id, line_no, len(parts) AS n, trim(parts[1]) AS d, trim(parts[2]) AS x FROM f
+)
+SELECT book_id, line_no, CAST(d AS DATE) AS ret_date, CAST(x AS DOUBLE) AS ret
+FROM v
+WHERE n = 2
+  AND regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(d AS DATE) IS NOT NULL
+  AND regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND isfinite(try_cast(x AS DOUBLE))
+"""
