@@ -18,6 +18,7 @@ CASES = {
     "curve_ingest": (X.CURVE_INGEST_SQL, ["obs_date", "series"]),
     "price_scan": (X.PRICE_SCAN_SQL, KEY),
     "panel_densify": (X.PANEL_DENSIFY_SQL, KEY),
+    "panel_unpivot": (X.PANEL_UNPIVOT_SQL, KEY),
     "log_returns": (X.LOG_RETURNS_SQL, KEY),
     "simple_returns": (X.SIMPLE_RETURNS_SQL, KEY),
     "forward_returns": (X.FORWARD_RETURNS_SQL, KEY),
@@ -60,7 +61,8 @@ def test_job_matches_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["marks_ingest", "marks_quality_report", "curve_ingest", "momentum",
-                                  "panel_gaps", "curve_panel", "carry_proxy", "training_set"])
+                                  "panel_gaps", "curve_panel", "carry_proxy", "training_set",
+                                  "panel_unpivot"])
 def test_odd_tables_match_sql(spark, data_dir, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     root = f"{data_dir}/odd"

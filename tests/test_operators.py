@@ -207,3 +207,28 @@ def test_trade_tickets(spark):
     out = sorted((r.trade_date, r.instrument_id, r.trade) for r in performance.trade_tickets(w).collect())
     d1 = D0 + dt.timedelta(days=1)
     assert out == [(D0, 10, 0.5), (D0, 11, 0.5), (d1, 11, -0.5), (d1, 12, 0.5)]
+
+
+BASKET = "book_id bigint, instrument_id bigint, asset_ord int, weight_cap double, defensive_weight double"
+
+
+def test_pivot_by_basket_position_round_trips(spark):
+    # two books with different baskets; book 2 repeats a basket row and has a NULL cell
+    basket = spark.createDataFrame([(1, 10, 0, None, None), (1, 11, 1, None, None),
+                                    (2, 11, 0, None, None), (2, 12, 1, None, None),
+                                    (2, 12, 1, None, None), (2, 13, 2, None, None)], BASKET)
+    d1 = D0 + dt.timedelta(days=1)
+    long = spark.createDataFrame([(1, 10, D0, 0, 1.0), (1, 11, D0, 1, 2.0), (1, 10, d1, 0, None),
+                                  (2, 11, D0, 0, 3.0), (2, 13, D0, 2, 4.0), (2, 12, d1, 1, 5.0)], GRID)
+    wide = panel.panel_pivot(long, "price", basket)
+    assert wide.columns == ["book_id", "trade_date", "a0", "a1", "a2"]
+    rows = {(r["book_id"], r["trade_date"]): (r["a0"], r["a1"], r["a2"]) for r in wide.collect()}
+    assert rows == {(1, D0): (1.0, 2.0, None), (1, d1): (None, None, None),
+                    (2, D0): (3.0, None, 4.0), (2, d1): (None, 5.0, None)}
+    header = {(r["book_id"], r["column"]): r["instrument_id"] for r in panel.pivot_header(basket).collect()}
+    assert header == {(1, "a0"): 10, (1, "a1"): 11, (2, "a0"): 11, (2, "a1"): 12, (2, "a2"): 13}
+    back = panel.panel_unpivot(wide, "price", basket)
+    expected = {(r["book_id"], r["instrument_id"], r["trade_date"], r["price"])
+                for r in long.filter(F.col("price").isNotNull()).collect()}
+    got = [(r["book_id"], r["instrument_id"], r["trade_date"], r["price"]) for r in back.collect()]
+    assert len(got) == len(expected) and set(got) == expected

@@ -140,25 +140,58 @@ def panel_align(grid: DataFrame, other: DataFrame, value: str) -> DataFrame:
             .join(other.select(*KEY, value), KEY, "left"))
 
 
-def instrument_column(instrument_id) -> str:
-    return f"i{instrument_id}"
+POSITION_PREFIX = "a"
 
 
-def panel_pivot(panel: DataFrame, value: str, instrument_ids: list[int]) -> DataFrame:
-    """Long to wide: one row per book-date, one column ``i<instrument_id>`` per instrument.
+def position_column(asset_ord: int) -> str:
+    return f"{POSITION_PREFIX}{asset_ord}"
 
-    ``instrument_ids`` names the columns (an export has a fixed column list); a pair
-    absent from the panel is NULL. The group-by pre-aggregates map-side.
+
+def pivot_width(book_assets: DataFrame) -> int:
+    """Number of position columns a wide export needs: the largest basket position plus one.
+
+    One aggregate over the basket table (a dimension), so the width follows the size of
+    the largest basket, not the number of instruments across all books.
+    """
+    top = book_assets.agg(F.max("asset_ord")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
+def pivot_header(book_assets: DataFrame) -> DataFrame:
+    """Which instrument each position column of a book's wide rows holds: ``book_id, column, instrument_id``."""
+    mem = members(book_assets)
+    return mem.select(BOOK, F.concat(F.lit(POSITION_PREFIX), F.col("asset_ord").cast("string")).alias("column"),
+                      INSTRUMENT)
+
+
+def panel_pivot(panel: DataFrame, value: str, book_assets: DataFrame, width: int | None = None) -> DataFrame:
+    """Long to wide per book: one row per book-date, one column per member of the book.
+
+    Column ``a<k>`` of a book's rows holds the member at basket position ``k``
+    (``asset_ord``); ``pivot_header`` names the instrument behind each column. Every
+    book shares the same ``width`` position columns, so the table is as wide as the
+    largest basket however many instruments all books hold together. A position a
+    book does not use, or a member without a cell on a date, is NULL. The group-by on
+    ``(book_id, trade_date)`` pre-aggregates map-side and spreads a large book's dates
+    over many tasks.
     """
-    wide = (panel.groupBy(*BOOK_DATE)
-            .pivot(INSTRUMENT, instrument_ids)
+    n = pivot_width(book_assets) if width is None else width
+    positions = members(book_assets).select(*PAIR, "asset_ord")
+    placed = panel.select(*KEY, value).join(positions, PAIR, "inner")
+    wide = (placed.groupBy(*BOOK_DATE)
+            .pivot("asset_ord", list(range(n)))
             .agg(F.first(value)))
-    return wide.select(*BOOK_DATE, *[F.col(str(i)).alias(instrument_column(i)) for i in instrument_ids])
+    return wide.select(*BOOK_DATE, *[F.col(str(k)).alias(position_column(k)) for k in range(n)])
 
 
-def panel_unpivot(wide: DataFrame, value: str) -> DataFrame:
-    """Wide to long, dropping NULL cells: the inverse of ``panel_pivot`` on non-NULL cells."""
-    cols = [c for c in wide.columns if c.startswith("i") and c[1:].isdigit()]
-    long = wide.unpivot(BOOK_DATE, cols, "_col", value)
-    return (long.filter(F.col(value).isNotNull())
-            .select(BOOK, F.substring("_col", 2, 20).cast("long").alias(INSTRUMENT), DATE, value))
+def panel_unpivot(wide: DataFrame, value: str, book_assets: DataFrame) -> DataFrame:
+    """Wide to long, dropping NULL cells: the inverse of ``panel_pivot`` on non-NULL cells.
+
+    Each position column goes back to its instrument through the book's basket.
+    """
+    cols = [c for c in wide.columns if c.startswith(POSITION_PREFIX) and c[1:].isdigit()]
+    long = (wide.unpivot(BOOK_DATE, cols, "_col", value)
+            .filter(F.col(value).isNotNull())
+            .withColumn("asset_ord", F.substring("_col", 2, 20).cast("int")))
+    positions = members(book_assets).select(*PAIR, "asset_ord")
+    return long.join(positions, [BOOK, "asset_ord"], "inner").select(BOOK, INSTRUMENT, DATE, value)

@@ -34,6 +34,13 @@ FROM d JOIN mem m ON m.book_id = d.book_id
 LEFT JOIN ps ON ps.book_id = d.book_id AND ps.instrument_id = m.instrument_id AND ps.trade_date = d.trade_date
 """
 
+# the wide export turned back into long rows: exactly the priced cells of the dense grid
+PANEL_UNPIVOT_SQL = f"""
+SELECT book_id, instrument_id, trade_date, price
+FROM ({PANEL_DENSIFY_SQL}) g
+WHERE price IS NOT NULL
+"""
+
 LOG_RETURNS_SQL = f"""
 SELECT book_id, instrument_id, trade_date,
        ln(price) - lag(ln(price)) OVER (PARTITION BY book_id, instrument_id ORDER BY trade_date) AS log_ret

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater import workspace
 from tidewater.config import DEFAULT, BacktestConfig
-from tidewater.functions.columns import BOOK, BOOK_DATE, DATE, INSTRUMENT, KEY
+from tidewater.functions.columns import BOOK, BOOK_DATE, DATE, KEY
 from tidewater.operators import allocation, panel, performance, segments, signals, windows
 from tidewater.operators.gate import FOLD
 from tidewater.plans import pipeline as pl
@@ -108,22 +108,17 @@ def panel_slice(spark: SparkSession, root: str) -> DataFrame:
     return panel.panel_slice(p.grid, SLICE_START, chosen)
 
 
-def _instrument_ids(p: Pipeline) -> list[int]:
-    # the export's column list: one column per member instrument (a dimension, not the panel)
-    return sorted(r[0] for r in p.book_assets.select(INSTRUMENT).distinct().collect())
-
-
 def panel_pivot(spark: SparkSession, root: str) -> DataFrame:
-    """The dense price panel as a wide table: one row per book-date, one column per instrument."""
+    """The dense price panel as a wide table: one row per book-date, one column per basket position."""
     p = Pipeline(spark, root)
-    return panel.panel_pivot(p.grid, "price", _instrument_ids(p))
+    return panel.panel_pivot(p.grid, "price", p.book_assets)
 
 
 def panel_unpivot(spark: SparkSession, root: str) -> DataFrame:
     """The wide price export turned back into long rows without NULL cells."""
     p = Pipeline(spark, root)
-    wide = panel.panel_pivot(p.grid, "price", _instrument_ids(p))
-    return panel.panel_unpivot(wide, "price")
+    wide = panel.panel_pivot(p.grid, "price", p.book_assets)
+    return panel.panel_unpivot(wide, "price", p.book_assets)
 
 
 def panel_align(spark: SparkSession, root: str) -> DataFrame:

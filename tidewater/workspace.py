@@ -9,12 +9,14 @@ under one output root. The root is taken from the session:
 
 On a cluster both the checkpoint and the warehouse folder are shared storage named
 by the cluster's configuration; nothing here falls back to a machine-local scratch
-folder. Lineage is cut with ``DataFrame.checkpoint()`` into ``spark.checkpoint.dir``
-(never ``localCheckpoint``), so a lost executor only costs a re-read.
+folder. Lineage is cut by writing a stage table into ``spark.checkpoint.dir`` (never
+``localCheckpoint``), so a lost executor only costs a re-read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.tidewater.output.dir"
@@ -52,9 +54,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and return it with a short lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet stage table in the checkpoint folder and read it back.
+
+    One job computes and writes the rows; the returned DataFrame has a short lineage
+    and, unlike an RDD checkpoint, is a file scan, so later steps still get column
+    pruning and filter pushdown. Each call writes a fresh folder under the
+    application's checkpoint folder.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = f"{spark.sparkContext.getCheckpointDir().rstrip('/')}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
