@@ -80,7 +80,8 @@ class Pipeline:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return panel.price_scan(self.clean_marks, self.book_assets, self.cfg.start)
+        """Latest adjusted closes, scanned with only the columns the price needs."""
+        return panel.price_scan(marks.latest_prices(self.raw_marks), self.book_assets, self.cfg.start)
 
     @cached_property
     def stored_prices(self) -> DataFrame:

@@ -45,6 +45,20 @@ def latest_versions(marks: DataFrame) -> DataFrame:
     )
 
 
+def latest_prices(marks: DataFrame, value: str = "adj_close") -> DataFrame:
+    """One row per key: the latest version's ``value``, cleaned; nothing else.
+
+    The same choice as ``latest_versions`` for a single price column. ``max_by`` keeps
+    the price of the row with the latest ``received_at`` (a NULL or NaN price
+    included), and because its buffer is a fixed-width pair it runs as a hash
+    aggregate with partial aggregation before the shuffle. The scan reads only the
+    key, ``received_at`` and ``value``. Rows equal in key and ``received_at`` are
+    copies, so the latest version is unique.
+    """
+    latest = marks.groupBy(*KEY).agg(F.max_by(value, "received_at").alias(value))
+    return latest.select(*KEY, usable_price(value).alias(value))
+
+
 def quarantined(clean: DataFrame) -> DataFrame:
     """Chosen rows that carry no usable price at all (both close and adj_close NULL)."""
     return clean.filter(F.col("close").isNull() & F.col("adj_close").isNull())
