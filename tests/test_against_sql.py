@@ -46,6 +46,13 @@ CASES = {
     "cash_floor": (X.CASH_FLOOR_SQL, KEY),
     "gross_leverage_cap": (X.GROSS_LEVERAGE_CAP_SQL, KEY),
     "cash_sweep": (X.CASH_SWEEP_SQL, KEY),
+    "constrained_weights": (X.CONSTRAINED_WEIGHTS_SQL, KEY),
+    "held_weights": (X.HELD_WEIGHTS_SQL, KEY),
+    "strategy_returns": (X.STRATEGY_RETURNS_SQL, ["book_id", "trade_date"]),
+    "returns_vs_benchmark": (X.RETURNS_VS_BENCHMARK_SQL, ["book_id", "trade_date"]),
+    "equity_curve": (X.EQUITY_CURVE_SQL, ["book_id", "trade_date"]),
+    "drawdown": (X.DRAWDOWN_SQL, ["book_id", "trade_date"]),
+    "strategy_volatility": (X.STRATEGY_VOLATILITY_SQL, ["book_id", "trade_date"]),
     "buy_and_hold_equity": (X.BUY_AND_HOLD_EQUITY_SQL, KEY),
     "panel_align": (X.PANEL_ALIGN_SQL, KEY),
     "returns_file_scan": (X.RETURNS_FILE_SCAN_SQL, ["book_id", "line_no"]),
@@ -62,7 +69,7 @@ def test_job_matches_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", ["marks_ingest", "marks_quality_report", "curve_ingest", "momentum",
                                   "panel_gaps", "curve_panel", "carry_proxy", "training_set",
-                                  "panel_unpivot"])
+                                  "panel_unpivot", "constrained_weights", "strategy_volatility"])
 def test_odd_tables_match_sql(spark, data_dir, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     root = f"{data_dir}/odd"

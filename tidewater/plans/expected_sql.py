@@ -393,3 +393,87 @@ WHERE n = 2
   AND regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
   AND isfinite(try_cast(x AS DOUBLE))
 """
+
+# the overlay's weights on risk-off book-dates replaced by the member's defensive weight (unset as 0)
+REGIME_OVERRIDE_SQL = f"""
+WITH o AS ({GATE_OVERLAY_SQL}), g AS ({REGIME_FLAG_SQL}),
+d AS (SELECT DISTINCT book_id, instrument_id, defensive_weight FROM book_assets)
+SELECT o.book_id, o.instrument_id, o.trade_date,
+       CASE WHEN g.risk_on = false THEN coalesce(d.defensive_weight, 0.0) ELSE o.weight END AS weight
+FROM o LEFT JOIN g ON g.book_id = o.book_id AND g.trade_date = o.trade_date
+LEFT JOIN d ON d.book_id = o.book_id AND d.instrument_id = o.instrument_id
+"""
+
+# caps, cash floor, gross leverage cap and cash sweep, once each, over the regime-adjusted weights
+CONSTRAINED_WEIGHTS_SQL = f"""
+WITH o AS ({REGIME_OVERRIDE_SQL}),
+c AS (
+  SELECT o.book_id, o.instrument_id, o.trade_date,
+         CASE WHEN o.weight > k.cap THEN k.cap WHEN o.weight < -k.cap THEN -k.cap ELSE o.weight END AS weight
+  FROM o LEFT JOIN {_CAPS} k ON k.book_id = o.book_id AND k.instrument_id = o.instrument_id
+),
+f AS (
+  SELECT c.book_id, c.instrument_id, c.trade_date, r.cash_instrument_id,
+         CASE WHEN c.instrument_id = r.cash_instrument_id AND c.weight < 0.01 THEN 0.01 ELSE c.weight END AS weight
+  FROM c LEFT JOIN ({ASSET_ROLES_SQL}) r ON r.book_id = c.book_id
+),
+l AS (SELECT *, sum(abs(weight)) OVER ({_BD}) AS gross FROM f),
+g AS (
+  SELECT book_id, instrument_id, trade_date, cash_instrument_id,
+         CASE WHEN gross > 1 THEN weight / gross ELSE weight END AS weight
+  FROM l
+),
+s AS (SELECT *, sum(weight) OVER ({_BD}) AS total FROM g)
+SELECT book_id, instrument_id, trade_date,
+       CASE WHEN instrument_id = cash_instrument_id AND coalesce(total, 0.0) < 1
+            THEN weight + (1 - coalesce(total, 0.0)) ELSE weight END AS weight
+FROM s
+"""
+
+# target weights on the grid (absent as 0, not carried forward), lagged one grid row
+HELD_WEIGHTS_SQL = f"""
+WITH g AS ({PANEL_DENSIFY_SQL}), w AS ({CONSTRAINED_WEIGHTS_SQL})
+SELECT g.book_id, g.instrument_id, g.trade_date,
+       coalesce(lag(coalesce(w.weight, 0.0)) OVER (PARTITION BY g.book_id, g.instrument_id ORDER BY g.trade_date),
+                0.0) AS held
+FROM g LEFT JOIN w ON w.book_id = g.book_id AND w.instrument_id = g.instrument_id AND w.trade_date = g.trade_date
+"""
+
+# held weight times simple return (missing return as 0), summed per book-date, floored at -0.99
+STRATEGY_RETURNS_SQL = f"""
+WITH h AS ({HELD_WEIGHTS_SQL}), r AS ({SIMPLE_RETURNS_SQL})
+SELECT h.book_id, h.trade_date, greatest(sum(h.held * coalesce(r.ret, 0.0)), -0.99) AS ret
+FROM h LEFT JOIN r ON r.book_id = h.book_id AND r.instrument_id = h.instrument_id AND r.trade_date = h.trade_date
+GROUP BY h.book_id, h.trade_date
+"""
+
+_BOOK_RUN = "PARTITION BY book_id ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+# the book's benchmark return (floored, NULL kept) beside the strategy return, on dates both have
+RETURNS_VS_BENCHMARK_SQL = f"""
+WITH s AS ({STRATEGY_RETURNS_SQL}), r AS ({SIMPLE_RETURNS_SQL}), roles AS ({ASSET_ROLES_SQL})
+SELECT s.book_id, s.trade_date, s.ret AS strat_ret,
+       CASE WHEN r.ret < -0.99 THEN -0.99 ELSE r.ret END AS bench_ret
+FROM s
+JOIN roles ON roles.book_id = s.book_id
+JOIN r ON r.book_id = s.book_id AND r.instrument_id = roles.benchmark_instrument_id AND r.trade_date = s.trade_date
+"""
+
+EQUITY_CURVE_SQL = f"""
+SELECT book_id, trade_date,
+       CASE WHEN ret IS NOT NULL THEN 20000.0 * product(1 + greatest(ret, -0.99)) OVER ({_BOOK_RUN}) END AS equity
+FROM ({STRATEGY_RETURNS_SQL}) s
+"""
+
+DRAWDOWN_SQL = f"""
+SELECT book_id, trade_date, equity / max(equity) OVER ({_BOOK_RUN}) - 1 AS drawdown
+FROM ({EQUITY_CURVE_SQL}) e
+"""
+
+_BOOK_63 = "PARTITION BY book_id ORDER BY trade_date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW"
+
+STRATEGY_VOLATILITY_SQL = f"""
+SELECT book_id, trade_date,
+       CASE WHEN count(ret) OVER ({_BOOK_63}) >= 63 THEN stddev_samp(ret) OVER ({_BOOK_63}) * sqrt(252) END AS vol
+FROM ({STRATEGY_RETURNS_SQL}) s
+"""
