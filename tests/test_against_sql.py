@@ -56,6 +56,7 @@ CASES = {
     "buy_and_hold_equity": (X.BUY_AND_HOLD_EQUITY_SQL, KEY),
     "panel_align": (X.PANEL_ALIGN_SQL, KEY),
     "returns_file_scan": (X.RETURNS_FILE_SCAN_SQL, ["book_id", "line_no"]),
+    "rebased_equity": (X.REBASED_EQUITY_SQL, ["book_id", "trade_date", "line"]),
 }
 
 
@@ -69,7 +70,8 @@ def test_job_matches_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", ["marks_ingest", "marks_quality_report", "curve_ingest", "momentum",
                                   "panel_gaps", "curve_panel", "carry_proxy", "training_set",
-                                  "panel_unpivot", "constrained_weights", "strategy_volatility"])
+                                  "panel_unpivot", "constrained_weights", "strategy_volatility",
+                                  "rebased_equity"])
 def test_odd_tables_match_sql(spark, data_dir, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     root = f"{data_dir}/odd"

@@ -477,3 +477,29 @@ SELECT book_id, trade_date,
        CASE WHEN count(ret) OVER ({_BOOK_63}) >= 63 THEN stddev_samp(ret) OVER ({_BOOK_63}) * sqrt(252) END AS vol
 FROM ({STRATEGY_RETURNS_SQL}) s
 """
+
+# saved returns (the later line of a repeated date) and the benchmark, compounded from 20,000 since 2020-01-01
+REBASED_EQUITY_SQL = f"""
+WITH f AS (
+  SELECT book_id, ret_date AS trade_date, ret FROM ({RETURNS_FILE_SCAN_SQL}) q
+  QUALIFY row_number() OVER (PARTITION BY book_id, ret_date ORDER BY line_no DESC) = 1
+),
+b AS (
+  SELECT r.book_id, r.trade_date, r.ret FROM ({SIMPLE_RETURNS_SQL}) r
+  JOIN ({ASSET_ROLES_SQL}) roles ON roles.book_id = r.book_id AND r.instrument_id = roles.benchmark_instrument_id
+),
+d AS (
+  SELECT f.book_id, f.trade_date, f.ret AS s, b.ret AS bm
+  FROM f JOIN b ON b.book_id = f.book_id AND b.trade_date = f.trade_date
+  WHERE f.trade_date >= DATE '2020-01-01'
+),
+lines AS (
+  SELECT book_id, trade_date, 'strategy' AS line, s AS r FROM d
+  UNION ALL
+  SELECT book_id, trade_date, 'benchmark' AS line, bm AS r FROM d
+)
+SELECT book_id, trade_date, line,
+       CASE WHEN r IS NOT NULL THEN 20000.0 * product(1 + r) OVER (
+         PARTITION BY book_id, line ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS equity
+FROM lines
+"""
