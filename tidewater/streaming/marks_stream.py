@@ -9,17 +9,19 @@ table after the stream equals the batch load of all rows.
 
 The momentum stream additionally recomputes, for the books a micro-batch touched,
 their momentum and rewrites those books' latest cross-section (a book-partitioned
-table), so a late or restated mark updates the snapshot of its book.
+table), so a late or restated mark updates the snapshot of its book. The recompute
+reads only each book's recent grid dates (those a latest momentum value depends on,
+with a margin), so a micro-batch costs the same however long the history grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import workspace
 from tidewater.config import DEFAULT, BacktestConfig
-from tidewater.functions.columns import BOOK, KEY
+from tidewater.functions.columns import BOOK, DATE, KEY
 from tidewater.operators import panel, signals
 from tidewater.sources.marks import PARTITION, latest_versions, merge_into, quarantined
 from tidewater.sources.schemas import MARKS
@@ -67,14 +69,48 @@ def snapshot_from_clean(clean: DataFrame, book_assets: DataFrame, cfg: BacktestC
     return signals.latest_snapshot(mom).select(*KEY, "mom")
 
 
+def momentum_context_rows(cfg: BacktestConfig = DEFAULT) -> int:
+    """Earlier grid rows a date's momentum reads: the z-score lookback over the longest
+    Sharpe window over one-row log returns."""
+    return (cfg.z_lookback - 1) + (max(cfg.windows) - 1) + 1
+
+
+def snapshot_from_recent(clean: DataFrame, book_assets: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
+    """``snapshot_from_clean`` computed on each book's last grid dates only.
+
+    Each book keeps its last ``2 * (context + 1)`` grid dates. Its snapshot from that
+    window is exact when the snapshot date has at least ``context`` earlier grid rows
+    inside the window (every value on it then reads the same rows as on the full
+    history, and every later date, all-NULL in both, is complete too), or when the
+    book has no more dates than the window. Any other book is recomputed from its
+    whole history.
+    """
+    context = momentum_context_rows(cfg)
+    keep = 2 * (context + 1)
+    prices = panel.price_scan(clean, book_assets, cfg.start)
+    back = (prices.filter(F.col("price").isNotNull()).select(BOOK, DATE).distinct()
+            .withColumn("_back", F.row_number().over(Window.partitionBy(BOOK).orderBy(F.col(DATE).desc()))))
+    back = workspace.checkpoint(back.filter(F.col("_back") <= keep))
+    cut = back.filter(F.col("_back") == keep).select(BOOK, F.col(DATE).alias("_cut"))
+    recent = (prices.join(cut, BOOK, "left")
+              .filter(F.col("_cut").isNull() | (F.col(DATE) >= F.col("_cut"))).drop("_cut"))
+    grid = workspace.checkpoint(panel.densify(recent, book_assets))
+    snap = workspace.checkpoint(signals.latest_snapshot(signals.momentum(grid, cfg)).select(*KEY, "mom"))
+    snap_dates = snap.select(BOOK, DATE).distinct().join(back, [BOOK, DATE], "left").join(cut, BOOK, "left")
+    exact = snap_dates.filter(F.col("_cut").isNull() | (F.col("_back") <= keep - context)).select(BOOK)
+    redo = back.select(BOOK).distinct().join(exact, BOOK, "left_anti")
+    full = snapshot_from_clean(clean.join(redo, BOOK, "left_semi"), book_assets.join(redo, BOOK, "left_semi"), cfg)
+    return snap.join(exact, BOOK, "left_semi").unionByName(full)
+
+
 def momentum_stream(spark: SparkSession, landing: str, book_assets: DataFrame,
                     table: str = "momentum_live", files_per_batch: int = 1,
                     cfg: BacktestConfig = DEFAULT) -> DataFrame:
     """Keep each book's latest momentum cross-section current as marks stream in.
 
     Each micro-batch is merged into the stream's clean marks table; then the books it
-    touched get their momentum recomputed from their whole clean history, and their
-    partitions of the snapshot table are replaced.
+    touched get their latest momentum recomputed from their recent clean history
+    (``snapshot_from_recent``), and their partitions of the snapshot table are replaced.
     """
     marks_path = workspace.table_path(spark, f"{table}_marks")
     snap_path = workspace.table_path(spark, table)
@@ -83,7 +119,7 @@ def momentum_stream(spark: SparkSession, landing: str, book_assets: DataFrame,
         merge_into(spark, marks_path, batch, KEY, "trade_date", latest_versions)
         books = batch.select(BOOK).distinct()
         clean = spark.read.parquet(marks_path).drop(PARTITION).join(books, BOOK, "left_semi")
-        snap = snapshot_from_clean(clean, book_assets.join(books, BOOK, "left_semi"), cfg)
+        snap = snapshot_from_recent(clean, book_assets.join(books, BOOK, "left_semi"), cfg)
         (snap.withColumn("book", F.col(BOOK)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("book").parquet(snap_path))
 
