@@ -7,13 +7,24 @@ one compact row per document.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import workspace
-from tidewater.llm import decontamination, personal_data, quality_rules, sharding
+from tidewater.llm import byte_bpe, decontamination, language_id, personal_data, quality_rules, sharding, token_files
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+MANY_LANGUAGES = "byte_bpe_multi_50k.tiktoken"
+END_ID = 2
+
+
+def _tokenizer(name: str) -> str:
+    """Path of a public tokenizer's file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +77,29 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shuffle_into_shards(docs, _fresh_path(spark, "shards"), shards=40).select(
         "doc_id", sharding.row_size(F.col("text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document's ids, read back from the files written for it."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    files = token_files.write_token_files(docs, _fresh_path(spark, "tokens"), _tokenizer(WORD_TOKENIZER), END_ID)
+    return token_files.read_token_files(files)
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level token ids, and the digest of the decoded bytes."""
+    ranks = _tokenizer(BYTE_RANKS)
+    ids = F.col("ids")
+    return (_documents(spark, folder).select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
+            .select("doc_id", "ids", byte_bpe.decode_ids(ids, ranks).alias("decoded"))
+            .select("doc_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
+                    F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, from a model of those whose key's checksum is not 2 modulo 4."""
+    docs = _documents(spark, folder).select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.train(docs.filter(~held_out), _tokenizer(MANY_LANGUAGES))
+    return docs.select("doc_id", held_out.alias("held_out"), language_id.predict(F.col("text"), model).alias("p")).select(
+        "doc_id", "held_out", F.col("p.language").alias("lang_pred"), F.col("p.score").alias("score"))

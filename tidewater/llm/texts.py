@@ -6,7 +6,7 @@ carriage return. All of them are single bytes in UTF-8, so words can be found on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -23,6 +23,8 @@ NEWLINE = 10
 
 # Texts are worked on in runs of about this many bytes, which bounds the arrays beside them.
 RUN_BYTES = 2 << 20
+# Longer runs repeat more words, of which a memo looks up each only once.
+MEMO_RUN_BYTES = 8 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -109,9 +111,17 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]:
         lo = hi
 
 
-def in_runs(function, texts: pa.Array, type_: pa.DataType) -> pa.Array:
+def numbered_runs(texts: pa.Array, run_bytes: int = MEMO_RUN_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """The runs of a column, each with the place of its first text."""
+    at = 0
+    for run in runs(texts, run_bytes):
+        yield at, run
+        at += len(run)
+
+
+def in_runs(function, texts: pa.Array, type_: pa.DataType, run_bytes: int = RUN_BYTES) -> pa.Array:
     """Apply ``function`` to each run of ``texts`` and join the resulting arrays."""
-    parts = [function(run) for run in runs(texts)]
+    parts = [function(run) for run in runs(texts, run_bytes)]
     return pa.concat_arrays([p.cast(type_) if p.type != type_ else p for p in parts]) if parts else pa.array([], type_)
 
 
@@ -136,3 +146,50 @@ def computed(function, type_: str, *columns: Column) -> Column:
     Spark may repeat a deterministic function for each use of its result; these are costly.
     """
     return F.arrow_udf(function, type_).asNondeterministic()(*columns)
+
+
+@dataclass
+class Memo:
+    """Values of distinct keys, each computed once while the memo holds it.
+
+    ``compute`` maps a list of keys to a list of byte strings. A memo of more than ``limit``
+    entries is emptied, so its memory is bounded; results do not depend on it. Keys are computed
+    in groups whose arrays fit in a processor's cache.
+    """
+
+    compute: Callable[[list[bytes]], list[bytes]]
+    limit: int = 600_000
+    group: int = 4_000
+
+    def __post_init__(self) -> None:
+        self.known: dict[bytes, bytes] = {}
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        """The value of each key of a binary column; their bytes lie end to end in its buffer."""
+        if not len(keys):
+            return pa.array([], pa.large_binary())
+        coded = keys.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > self.limit:
+            self.known.clear()
+        values = list(map(self.known.get, distinct))
+        missing = [i for i, value in enumerate(values) if value is None]
+        for at in range(0, len(missing), self.group):
+            places = missing[at:at + self.group]
+            keys = [distinct[i] for i in places]
+            for i, key, value in zip(places, keys, self.compute(keys)):
+                values[i] = self.known[key] = value
+        return pa.array(values, pa.large_binary()).take(coded.indices)
+
+
+def packed(b: Bytes, starts: np.ndarray, ends: np.ndarray, inside: np.ndarray) -> pa.Array:
+    """Spans that cover exactly the bytes marked ``inside``, as a binary column."""
+    bounds = np.r_[0, np.cumsum(ends - starts)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(b.data[inside])])
+
+
+def values_of(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that a binary column packs, end to end, and the bounds of each row."""
+    b = as_bytes(column)
+    size = np.dtype(dtype).itemsize
+    return np.frombuffer(np.ascontiguousarray(b.data), dtype), b.bounds // size
