@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import workspace
-from tidewater.llm import byte_bpe, decontamination, language_id, personal_data, quality_rules, sharding, token_files
+from tidewater.llm import byte_bpe, decontamination, jaccard_join, language_id, personal_data, quality_rules, sharding, token_files
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -103,3 +103,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(docs.filter(~held_out), _tokenizer(MANY_LANGUAGES))
     return docs.select("doc_id", held_out.alias("held_out"), language_id.predict(F.col("text"), model).alias("p")).select(
         "doc_id", "held_out", F.col("p.language").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and connected component of each document under 85 percent of common four-word shingles."""
+    return jaccard_join.link_similar(_documents(spark, folder).select("doc_id", "text"), words=4, percent=85)
