@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import workspace
-from tidewater.llm import byte_bpe, decontamination, jaccard_join, language_id, personal_data, quality_rules, sharding, token_files
+from tidewater.llm import byte_bpe, decontamination, jaccard_join, language_id, personal_data, quality_rules, sharding, substring_dedup, token_files
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -108,3 +108,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Size and connected component of each document under 85 percent of common four-word shingles."""
     return jaccard_join.link_similar(_documents(spark, folder).select("doc_id", "text"), words=4, percent=85)
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier."""
+    left = substring_dedup.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -28,7 +28,7 @@ MEMO_RUN_BYTES = 8 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -39,7 +39,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     ones = np.ones(n, np.uint64)
     ones[1:] = _BASE
     up = np.multiply.accumulate(ones)
@@ -50,9 +50,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of the bytes of each span ``[start, end)``, from one prefix sum over ``data``."""
     n = 1 << max(16, int(len(data) + 1).bit_length())
-    up, down = _powers(n)
+    up, down = powers(n)
     prefix = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=prefix[1:])
+    np.cumsum(BYTE_VALUES[data] * up[:len(data)], out=prefix[1:])
     return mix((prefix[ends] - prefix[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
