@@ -40,9 +40,9 @@ def running(window):
 
 
 def usable_price(c: Column | str) -> Column:
-    """A price that is a finite positive number, else NULL (NaN, zero and negatives go)."""
+    """A positive price, else NULL (NaN, zero and negatives go)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(~F.isnan(c) & (c > 0) & (c < float("inf")), c)
+    return F.when(~F.isnan(c) & (c > 0), c)
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -7,56 +7,29 @@ instruments there are. Frames are row-based and end at the current row (except t
 forward return, which looks ahead). Stacked windows with the same partitioning share
 one exchange and one sort. Standard deviations are sample (n - 1) deviations.
 
-Rolling means and deviations over ``n`` rows are computed from running sums: with
-``S``, ``Q`` and ``N`` the running sum, sum of squares and count of the (centred)
-values, a window's moments are ``S(t) - S(t - n)`` and so on. Running frames cost one
-update per row, whereas a sliding frame re-aggregates its whole width for every row
-(``rows x width`` updates). Values are centred on the series' first value before
-summing, which keeps the differences well conditioned, and a window whose spread is
-below the rounding noise of the running sums counts as constant (zero deviation).
+Rolling means and deviations are aggregated over each row's own window, so a value depends on the
+rows in that window alone, whatever the series did before. That costs one update per row and window
+row; differences of running sums would be cheaper, but they lose the small deviations of a quiet
+window after a volatile history.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import PAIR, ratio, running, series_window
+from tidewater.functions.columns import PAIR, ratio, running, series_window, trailing
 
-# a window's sum of squared deviations below this share of the running sum of
-# squares is rounding noise of the running sums: the window is constant
-CONSTANT_SPREAD = 1e-11
 
+def window_moments(value: str, n: int, partition: list[str] | None = None) -> tuple[Column, Column, Column]:
+    """``(count, mean, sample deviation)`` of the non-NULL values in the last ``n`` rows.
 
-def with_running_sums(df: DataFrame, value: str, prefix: str, partition: list[str] | None = None) -> DataFrame:
-    """Add ``<prefix>c`` (centre), ``<prefix>S``, ``<prefix>Q``, ``<prefix>N`` running over ``value``."""
-    part = partition or PAIR
-    x = F.col(value)
-    run = running(series_window(*part))
-    d = F.col(value) - F.col(prefix + "c")
-    return (df.withColumn(prefix + "c", F.first(x, ignorenulls=True).over(Window.partitionBy(*part)))
-            .withColumn(prefix + "S", F.sum(F.coalesce(d, F.lit(0.0))).over(run))
-            .withColumn(prefix + "Q", F.sum(F.coalesce(d * d, F.lit(0.0))).over(run))
-            .withColumn(prefix + "N", F.count(x).over(run)))
-
-
-def window_moments(prefix: str, n: int, partition: list[str] | None = None) -> tuple[Column, Column, Column]:
-    """``(count, mean, sample deviation)`` of the last ``n`` rows from the running sums.
-
-    The deviation is NULL with fewer than two values and 0 for a constant window.
+    The deviation is NULL with fewer than two values and exactly 0 for a constant window.
     """
-    w = series_window(*(partition or PAIR))
-    S, Q, N, c = (F.col(prefix + k) for k in "SQNc")
-    sw = S - F.lag(S, n, 0.0).over(w)
-    qw = Q - F.lag(Q, n, 0.0).over(w)
-    nw = N - F.lag(N, n, 0).over(w)
-    mean = c + sw / nw
-    m2 = qw - sw * sw / nw
-    noise = F.lit(CONSTANT_SPREAD) * Q
-    sd = F.when(nw >= 2, F.when(m2 <= noise, F.lit(0.0)).otherwise(F.sqrt(m2 / (nw - 1))))
-    return nw, mean, sd
+    w = trailing(series_window(*(partition or PAIR)), n)
+    return F.count(value).over(w), F.avg(value).over(w), F.stddev_samp(value).over(w)
 
 
 def log_returns(grid: DataFrame, value: str = "price", out: str = "log_ret") -> DataFrame:
@@ -86,12 +59,10 @@ def rolling_zscore(df: DataFrame, value: str, lookback: int = 252, out: str = "z
     NULL when the current value is NULL, when too few values are in the window, or
     when the deviation is zero.
     """
-    tmp = f"_{out}_"
-    df = with_running_sums(df, value, tmp, partition)
-    cnt, mean, sd = window_moments(tmp, lookback, partition)
+    cnt, mean, sd = window_moments(value, lookback, partition)
     x = F.col(value)
     z = F.when(x.isNotNull() & (cnt >= lookback // 4), ratio(x - mean, sd))
-    return df.withColumn(out, z).drop(*[tmp + k for k in "cSQN"])
+    return df.withColumn(out, z)
 
 
 def sharpe_column(w: int) -> str:
@@ -100,17 +71,14 @@ def sharpe_column(w: int) -> str:
 
 def rolling_sharpe(df: DataFrame, windows=(20, 60, 120), value: str = "log_ret") -> DataFrame:
     """Mean over sample deviation of ``value`` on the last ``w`` rows, needing ``max(5, w // 2)`` values."""
-    df = with_running_sums(df, value, "_r_")
     for w in windows:
-        cnt, mean, sd = window_moments("_r_", w)
+        cnt, mean, sd = window_moments(value, w)
         df = df.withColumn(sharpe_column(w), F.when(cnt >= max(5, w // 2), ratio(mean, sd)))
-    return df.drop(*["_r_" + k for k in "cSQN"])
+    return df
 
 
 def rolling_volatility(df: DataFrame, lookback: int = 63, annualization: int = 252,
                        value: str = "ret", out: str = "vol") -> DataFrame:
     """Sample deviation of ``value`` over a full window of ``lookback`` non-NULL rows, annualised."""
-    df = with_running_sums(df, value, "_v_")
-    cnt, _, sd = window_moments("_v_", lookback)
-    return (df.withColumn(out, F.when(cnt >= lookback, sd * math.sqrt(annualization)))
-            .drop(*["_v_" + k for k in "cSQN"]))
+    cnt, _, sd = window_moments(value, lookback)
+    return df.withColumn(out, F.when(cnt >= lookback, sd * math.sqrt(annualization)))

@@ -9,6 +9,8 @@ Every job runs over the whole input; none samples, caps or filters by id.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,14 @@ def marks_ingest(spark: SparkSession, root: str) -> DataFrame:
     return marks.ingest(read_table(spark, root, "marks")).select(*CLEAN_MARK_COLUMNS)
 
 
+def _table_of(root: str, name: str) -> str:
+    """Name of a stored table that belongs to one source folder."""
+    return f"{name}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def marks_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge raw marks into the stored clean table by arrival day; re-runs change nothing."""
-    return marks.upsert_marks(spark, read_table(spark, root, "marks")).select(*CLEAN_MARK_COLUMNS)
+    return marks.upsert_marks(spark, read_table(spark, root, "marks"), _table_of(root, "marks_upserted")).select(*CLEAN_MARK_COLUMNS)
 
 
 def marks_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +69,7 @@ def curve_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def curve_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge curve publications by publication day; re-runs change nothing."""
-    out = curve.upsert_curve(spark, read_table(spark, root, "curve_rates"))
+    out = curve.upsert_curve(spark, read_table(spark, root, "curve_rates"), _table_of(root, "curve_upserted"))
     return out.select("obs_date", "series", "rate_pct", "published_at")
 
 
@@ -213,6 +220,12 @@ def gate_overlay(spark: SparkSession, root: str) -> DataFrame:
     return _stand_in_overlay(Pipeline(spark, root))
 
 
+def regime_override(spark: SparkSession, root: str) -> DataFrame:
+    """Overlay weights, replaced by the members' defensive weights on risk-off dates."""
+    p = Pipeline(spark, root)
+    return allocation.regime_override(_stand_in_overlay(p), p.regime, p.book_assets)
+
+
 def asset_caps(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     return allocation.asset_caps(_stand_in_overlay(p), p.book_assets, p.cfg)

@@ -42,8 +42,8 @@ def upsert_curve(spark: SparkSession, raw: DataFrame, table: str = "curve_upsert
                          latest_revisions, days_per_commit)
 
 
-def business_days(start: dt.date, end: dt.date, name: str = "cal_date"):
-    """Monday to Friday from ``start`` to ``end``, both inclusive, as an exploded column."""
+def calendar_days(start: dt.date, end: dt.date, name: str = "cal_date"):
+    """Every day from ``start`` to ``end``, both inclusive, as an exploded column."""
     return F.explode(F.sequence(F.lit(start), F.lit(end))).alias(name)
 
 
@@ -63,11 +63,11 @@ def curve_panel(clean: DataFrame) -> DataFrame:
     if lo is None:
         return clean.sparkSession.createDataFrame([], "cal_date date, series string, rate_pct double")
     series = clean.select("series").distinct()
-    days = (series.select("series", business_days(lo, hi))
-            .filter(is_weekday("cal_date")))
+    # Weekend observations count for the days after them, so weekends go only after the fill.
+    days = series.select("series", calendar_days(lo, hi))
     rates = clean.filter(F.col("rate_pct").isNotNull()).select(
         F.col("obs_date").alias("cal_date"), "series", "rate_pct")
     filled = (days.join(rates, ["cal_date", "series"], "left")
               .withColumn("rate_pct", F.last("rate_pct", ignorenulls=True)
                           .over(running(Window.partitionBy("series").orderBy("cal_date")))))
-    return filled.filter(F.col("rate_pct").isNotNull())
+    return filled.filter(F.col("rate_pct").isNotNull() & is_weekday("cal_date"))

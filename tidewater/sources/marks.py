@@ -111,40 +111,41 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame,
         .partitionBy(PARTITION).parquet(path))
 
 
-def _applied_days(spark: SparkSession, log_path: str) -> set:
-    log = _read_if_exists(spark, log_path)
-    if log is None:
-        return set()
-    return {r[0] for r in log.select("batch_day").distinct().collect()}
+def _day_contents(raw: DataFrame, time_col: str) -> DataFrame:
+    """Per arrival day, how many rows it has and a digest of them that ignores their order."""
+    return (raw.groupBy(utc_date(time_col).alias("batch_day"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.bit_xor(F.xxhash64(*raw.columns)).alias("digest")))
 
 
 def upsert_by_day(spark: SparkSession, raw: DataFrame, table: str, key: list[str],
                   order_col: str, time_col: str, merge, days_per_commit: int | None = None) -> DataFrame:
     """Apply ``raw`` to the stored ``table`` as a sequence of arrival-day batches.
 
-    Batches are the UTC calendar days of ``time_col``, applied in day order. Each
-    applied day is recorded in ``<table>_batches`` (day, commit number); days already
-    recorded are skipped, and because the merge keeps the latest version, applying a
-    day again would change nothing either. Consecutive pending days may share one
-    commit (``days_per_commit``; ``None`` puts all pending days in one commit): the
-    merge is associative, so the table after a commit equals the table after
-    applying its days one at a time.
+    Batches are the UTC calendar days of ``time_col``, applied in day order. What each
+    applied day held is recorded in ``<table>_batches``; a day is skipped only while it
+    still holds the same rows, so a row that arrives late for an applied day is merged.
+    The merge keeps the latest version, so applying a day again changes nothing else.
+    Consecutive pending days may share one commit (``days_per_commit``; ``None`` puts all
+    pending days in one commit): the merge is associative, so the table after a commit
+    equals the table after applying its days one at a time.
     """
     path = workspace.table_path(spark, table)
     log_path = workspace.table_path(spark, f"{table}_batches")
-    with_day = raw.withColumn("batch_day", utc_date(time_col))
-    days = sorted(r[0] for r in with_day.select("batch_day").distinct().collect())
-    done = _applied_days(spark, log_path)
-    pending = [d for d in days if d not in done]
-    step = days_per_commit or max(len(pending), 1)
+    contents = _day_contents(raw, time_col)
     log = _read_if_exists(spark, log_path)
+    if log is not None:
+        contents = contents.join(log.select(*contents.columns), contents.columns, "left_anti")
+    # One row per calendar day.
+    pending = sorted(tuple(r) for r in contents.collect())
+    step = days_per_commit or max(len(pending), 1)
     commit = 0 if log is None else (log.agg(F.max("commit_id")).collect()[0][0] or 0)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]
-        batch = with_day.filter(F.col("batch_day").isin(chunk)).drop("batch_day")
+        batch = raw.filter(utc_date(time_col).isin([day for day, *_ in chunk]))
         merge_into(spark, path, batch, key, order_col, merge)
         commit += 1
-        spark.createDataFrame([(d, commit) for d in chunk], "batch_day date, commit_id bigint") \
+        spark.createDataFrame([(*held, commit) for held in chunk],
+                              "batch_day date, n_rows bigint, digest bigint, commit_id bigint") \
             .withColumn("applied_at", F.current_timestamp()) \
             .write.mode("append").parquet(log_path)
     return spark.read.parquet(path).drop(PARTITION)

@@ -3,7 +3,7 @@
 Line 1 of each file is its header. Every other line is trimmed of white space, a
 trailing carriage return and a leading byte-order mark; blank lines and ``#``
 comments are skipped. A data line is valid when it has exactly two comma-separated
-fields: an ISO ``yyyy-mm-dd`` calendar date and a finite decimal number (plain or
+fields, each trimmed of white space: an ISO ``yyyy-mm-dd`` calendar date and a finite decimal number (plain or
 scientific notation). Invalid lines go to a quarantine table with their raw text.
 Parsing is a per-row projection, so it runs fully in parallel.
 """
@@ -23,8 +23,8 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def _parsed(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), _EDGE, "")
     fields = F.split(F.col("_text"), ",", -1)
-    date_s = F.trim(F.element_at(F.col("_fields"), 1))
-    value_s = F.trim(F.element_at(F.col("_fields"), 2))
+    date_s = F.regexp_replace(F.element_at(F.col("_fields"), 1), _EDGE, "")
+    value_s = F.regexp_replace(F.element_at(F.col("_fields"), 2), _EDGE, "")
     parsed_date = F.expr("try_to_date(_date_s, 'yyyy-MM-dd')")
     value = F.expr("try_cast(_value_s AS double)")
     return (lines
