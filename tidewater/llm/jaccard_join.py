@@ -121,7 +121,7 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
     light = sets.filter(F.col("size") < x).select("set", "size", F.explode(F.flatten(F.transform(
         F.col("rare"), lambda a, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda b: F.xxhash64(a.token, b.token))))).alias("key"))
     # A small set can be similar to a large one near the boundary, so it is in the lists as well.
-    heavy = sets.filter(F.col("size") >= F.lit(x) * percent / 100).select("set", "size", F.explode(F.expr("slice(rare, 1, greatest(size(rare) - 1, 1)).token")).alias("key"))
+    heavy = sets.filter(100 * F.col("size").cast("long") >= x * percent).select("set", "size", F.explode(F.expr("slice(rare, 1, greatest(size(rare) - 1, 1)).token")).alias("key"))
     return light.union(heavy)
 
 

@@ -225,12 +225,21 @@ def examples(alone: list[str], seed: int = 0, count: int = 300) -> list[tuple[st
     return out
 
 
+def is_clear(zone: str) -> bool:
+    """Whether the patterns read a zone beyond doubt: one span holds all its digits, or none could."""
+    found = pattern_spans(zone)
+    if not found:
+        return all(kind == "other" for into in Lattice(zone).into for _, kind, _ in into)
+    _, start, end = found[0]
+    return len(found) == 1 and not re.search("[0-9@]", zone[:start] + zone[end:])
+
+
 def _alone(texts: pa.Array) -> pa.Array:
-    """Short zones that hold at most one span of the patterns."""
+    """Short zones that the patterns read beyond doubt."""
     out = []
     for text in texts.to_pylist():
-        found = [text[a:b] for a, b in zones(text or "") if 4 <= b - a <= 60]
-        out.append([z for z in found if len(pattern_spans(z)) <= 1 and sum(map(str.isdigit, z)) >= 4][:5])
+        found = (text[a:b] for a, b in zones(text or "") if 4 <= b - a <= 60)
+        out.append([z for z in found if sum(map(str.isdigit, z)) >= 4 and is_clear(z)])
     return pa.array(out, pa.list_(pa.string()))
 
 
