@@ -162,7 +162,9 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", words
         .select("set", "size", F.expr("slice(rare, 1, size(rare) - common + 2)").alias("rare")))
 
     keyed = _keys(sets, percent)
-    groups = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+    # Copies share thousands of keys. Of those with the same members, one says as much as all.
+    groups = (keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set")).alias("members")).filter("n > 1")
+              .groupBy("n", "members").agg(F.min("key").alias("key")).select("key"))
     keyed = workspace.checkpoint(keyed.join(groups, "key").select("key", "set", "size"))
     wanted = keyed.select("set").distinct().join(lows, "set").select("id", "set").withColumnRenamed("set", "wanted")
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
