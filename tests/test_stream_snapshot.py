@@ -8,7 +8,7 @@ import math
 import pytest
 
 from tidewater.config import BacktestConfig
-from tidewater.streaming.marks_stream import snapshot_from_clean, snapshot_from_recent
+from tidewater.streaming.marks_stream import momentum_stream, snapshot_from_clean, snapshot_from_recent
 
 D0 = dt.date(2024, 1, 1)
 CLEAN = "book_id bigint, instrument_id bigint, trade_date date, adj_close double"
@@ -51,3 +51,16 @@ def test_recent_window_on_tables(spark, data_dir):
     clean = latest_versions(read_table(spark, root, "marks"))
     basket = read_table(spark, root, "book_assets")
     same(snapshot(snapshot_from_recent(clean, basket)), snapshot(snapshot_from_clean(clean, basket)))
+
+
+def test_snapshot_of_a_book_restated_to_null_disappears(spark, tmp_path):
+    from tidewater.sources.schemas import MARKS
+
+    def land(books, price, hour):
+        made = [(b, 10, D0 + dt.timedelta(i), price(i), price(i), 1, "a", dt.datetime(2024, 6, 1, hour)) for b in books for i in range(30)]
+        spark.createDataFrame(made, MARKS).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        return {r["book_id"] for r in momentum_stream(spark, str(tmp_path / "landing"), basket, "restated_live", cfg=CFG).collect()}
+
+    basket = spark.createDataFrame([(1, 10, 0, None, None), (2, 10, 0, None, None)], BASKET)
+    assert land([1, 2], lambda i: 100 + 3 * math.sin(i * 1.7), 8) == {1, 2}
+    assert land([1], lambda i: None, 9) == {2}

@@ -12,7 +12,9 @@ instrument) run before the per-book-date reductions, and per-book series run las
 
 from __future__ import annotations
 
-from functools import cached_property
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ from tidewater.operators.roles import asset_roles
 from tidewater.sources import curve, marks
 from tidewater.sources.schemas import read_table
 
+SEGMENTS_AT_ONCE = 4
+SEGMENT_MODELS = ("segment_id int, book_id bigint, fold int, coef double, intercept double, cal_a double, cal_b double, "
+                  "score_mean double, score_deviation double")
+
 REQUIRED = {
     "marks": ["book_id", "instrument_id", "trade_date", "adj_close", "received_at"],
     "book_assets": ["book_id", "instrument_id", "asset_ord", "weight_cap", "defensive_weight"],
@@ -224,35 +230,58 @@ def latest_recommendation(p: Pipeline) -> DataFrame:
     return final.select(*KEY, F.bround("weight", 4).alias("weight"))
 
 
-def walk_forward(p: Pipeline, schedule: DataFrame, model_table: str | None = "walk_forward_models") -> DataFrame:
+def segment_models(train: DataFrame, segment_id: int, cfg: BacktestConfig, table: str) -> DataFrame:
+    """One segment's gate: a row per book and fold with its coefficients, calibration and scaler.
+
+    The models are stored under a digest of the training rows and the settings. They are read
+    back only when both are unchanged and the earlier run finished writing them.
+    """
+    spark = train.sparkSession
+    rows = train.select(*KEY, "asset_ord", "score", "label")
+    contents = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    digest = hashlib.sha256(repr((cfg, *contents)).encode()).hexdigest()[:16]
+    path = workspace.table_path(spark, f"{table}/{segment_id}/{digest}")
+    if workspace.read_if_exists(spark, f"{path}/finished") is None:
+        stats = workspace.checkpoint(gate.scaler(rows, [BOOK]))
+        folds = workspace.checkpoint(gate.stratified_folds(gate.apply_scaler(rows, stats, [BOOK]), [BOOK], cfg.n_folds))
+        models = workspace.checkpoint(gate.fit(folds, [BOOK], cfg))
+        calibration = gate.calibrate(folds, models, [BOOK], cfg)
+        (models.join(calibration, [BOOK, gate.FOLD], "left").join(stats, BOOK)
+         .select(F.lit(segment_id).alias("segment_id"), BOOK, gate.FOLD, "coef", "intercept", "cal_a", "cal_b",
+                 F.col("_mu").alias("score_mean"), F.col("_sd").alias("score_deviation"))
+         .write.mode("overwrite").parquet(f"{path}/models"))
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/finished")
+    return spark.read.schema(SEGMENT_MODELS).parquet(f"{path}/models")
+
+
+def fit_segments(labelled: DataFrame, schedule: DataFrame, cfg: BacktestConfig, table: str) -> DataFrame:
+    """Models of all segments, each trained on the rows whose ``label_end`` is on or before its start.
+
+    Each segment is saved as soon as it is fitted, so a run after a stop fits only the rest. A few
+    segments are fitted at the same time, as each fit is a chain of short jobs.
+    """
+    def models(segment) -> DataFrame:
+        return segment_models(labelled.filter(F.col("label_end") <= F.lit(segment["seg_start"])), segment["segment_id"], cfg, table)
+
+    # The schedule has one row per segment.
+    with ThreadPoolExecutor(SEGMENTS_AT_ONCE) as pool:
+        return reduce(DataFrame.unionByName, pool.map(models, schedule.orderBy("segment_id").collect()))
+
+
+def walk_forward(p: Pipeline, schedule: DataFrame, model_table: str = "walk_forward_models") -> DataFrame:
     """Out-of-sample walk-forward: one gate per segment and book, stitched weights.
 
     For segment ``(seg_start, seg_end]`` the gate trains on rows whose label was known
     by ``seg_start`` (its ``label_end`` on or before it) and scores rows dated inside
-    the segment, so no row uses a model that saw its future. All segments' models are
-    fitted together (the segment is part of the model key). Models are written per
-    segment; a re-run fits only segments whose models are not stored yet.
+    the segment, so no row uses a model that saw its future.
     Output: ``book_id, instrument_id, trade_date, segment_id, weight``.
     """
     cfg = p.cfg
     groups = ["segment_id", BOOK]
     sched = F.broadcast(schedule.select("segment_id", "seg_start", "seg_end"))
-    labelled = rows_with_known_label(p.training, p.grid, cfg.horizon)
-    train = labelled.join(sched, labelled["label_end"] <= sched["seg_start"], "inner")
-    stats = workspace.checkpoint(gate.scaler(train, groups))
-    stored = _stored_models(p.spark, model_table) if model_table else None
-    done = set() if stored is None else {r[0] for r in stored.select("segment_id").distinct().collect()}
-    pending = train.filter(~F.col("segment_id").isin(list(done))) if done else train
-    rows = workspace.checkpoint(gate.stratified_folds(gate.apply_scaler(pending, stats, groups), groups, cfg.n_folds))
-    models = gate.fit(rows, groups, cfg)
-    calib = gate.calibrate(rows, models, groups, cfg)
-    new = models.join(calib, groups + [gate.FOLD], "left")
-    if model_table:
-        new.write.mode("append").partitionBy("segment_id").parquet(workspace.table_path(p.spark, model_table))
-        all_models = p.spark.read.parquet(workspace.table_path(p.spark, model_table))
-    else:
-        all_models = new
-    all_models = workspace.checkpoint(all_models)
+    labelled = workspace.checkpoint(rows_with_known_label(p.training, p.grid, cfg.horizon))
+    all_models = workspace.checkpoint(fit_segments(labelled, schedule, cfg, model_table))
+    stats = all_models.select(*groups, F.col("score_mean").alias("_mu"), F.col("score_deviation").alias("_sd")).distinct()
     scoring = (p.training
                .join(sched, (p.training[DATE] > sched["seg_start"]) & (p.training[DATE] <= sched["seg_end"]), "inner")
                .filter(F.abs("mom") > cfg.hurdle))
@@ -278,11 +307,3 @@ def _segment_overlay(base: DataFrame, signal: DataFrame, cfg: BacktestConfig) ->
     kept = keyed.join(pairs, PAIR + ["segment_id"], "left_semi")
     out = allocation.gate_overlay(kept.drop("segment_id"), signal.drop("segment_id"), cfg)
     return out.join(base.select(*BOOK_DATE, "segment_id").distinct(), BOOK_DATE, "inner")
-
-
-def _stored_models(spark: SparkSession, name: str) -> DataFrame | None:
-    path = workspace.table_path(spark, name)
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None

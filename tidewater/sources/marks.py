@@ -79,15 +79,6 @@ def _month(c: str = "trade_date"):
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def merge_into(spark: SparkSession, path: str, batch: DataFrame,
                key: list[str], order_col: str, merge) -> None:
     """Upsert ``batch`` into the partitioned table at ``path``.
@@ -98,7 +89,7 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame,
     """
     batch = batch.withColumn(PARTITION, _month(order_col))
     touched = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-    stored = _read_if_exists(spark, path)
+    stored = workspace.read_if_exists(spark, path)
     if stored is not None and touched:
         current = stored.filter(F.col(PARTITION).isin(touched))
         both = current.unionByName(batch.select(*current.columns))
@@ -132,7 +123,7 @@ def upsert_by_day(spark: SparkSession, raw: DataFrame, table: str, key: list[str
     path = workspace.table_path(spark, table)
     log_path = workspace.table_path(spark, f"{table}_batches")
     contents = _day_contents(raw, time_col)
-    log = _read_if_exists(spark, log_path)
+    log = workspace.read_if_exists(spark, log_path)
     if log is not None:
         contents = contents.join(log.select(*contents.columns), contents.columns, "left_anti")
     # One row per calendar day.

@@ -111,6 +111,7 @@ def momentum_stream(spark: SparkSession, landing: str, book_assets: DataFrame,
     Each micro-batch is merged into the stream's clean marks table; then the books it
     touched get their latest momentum recomputed from their recent clean history
     (``snapshot_from_recent``), and their partitions of the snapshot table are replaced.
+    A book whose restated marks leave it without momentum is no longer in the result.
     """
     marks_path = workspace.table_path(spark, f"{table}_marks")
     snap_path = workspace.table_path(spark, table)
@@ -119,9 +120,11 @@ def momentum_stream(spark: SparkSession, landing: str, book_assets: DataFrame,
         merge_into(spark, marks_path, batch, KEY, "trade_date", latest_versions)
         books = batch.select(BOOK).distinct()
         clean = spark.read.parquet(marks_path).drop(PARTITION).join(books, BOOK, "left_semi")
-        snap = snapshot_from_recent(clean, book_assets.join(books, BOOK, "left_semi"), cfg)
+        snap = workspace.checkpoint(snapshot_from_recent(clean, book_assets.join(books, BOOK, "left_semi"), cfg))
+        # A row without an instrument replaces the old snapshot of a book that has none any more.
+        snap = snap.unionByName(books.join(snap, BOOK, "left_anti"), allowMissingColumns=True)
         (snap.withColumn("book", F.col(BOOK)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("book").parquet(snap_path))
 
     _run(marks_source(spark, landing, files_per_batch), handle, workspace.table_path(spark, f"{table}_stream_state"))
-    return spark.read.parquet(snap_path).drop("book")
+    return spark.read.parquet(snap_path).drop("book").filter("instrument_id IS NOT NULL")

@@ -68,6 +68,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet under the output root and return the table read back."""
