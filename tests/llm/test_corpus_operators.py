@@ -103,17 +103,45 @@ def test_token_files_hold_the_ids_in_order(docs, tmp_path):
     assert not first.sequence(0).flags.owndata
 
 
-def test_components_match_all_pairs(docs):
+def _components(texts: list[str | None]) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked key of each text, from all pairs."""
     sets = []
-    for text in _texts():
+    for text in texts:
         words = WORD.findall((text or "").lower())
         sets.append({tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set()))
     part = list(range(len(sets)))
     for i, j in combinations(range(len(sets)), 2):
         if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
             part = [min(part[i], part[j]) if p in (part[i], part[j]) else p for p in part]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_similar(docs).collect()}
-    assert got == {i: (len(s), part[i]) for i, s in enumerate(sets)}
+    return {i: (len(s), part[i]) for i, s in enumerate(sets)}
+
+
+def _linked(docs) -> dict[int, tuple[int, int]]:
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_similar(docs).collect()}
+
+
+def test_components_match_all_pairs(docs):
+    assert _linked(docs) == _components(_texts())
+
+
+def test_edited_copies_and_a_common_passage_match_all_pairs(spark):
+    rng = random.Random(11)
+    prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    passage, texts = prose(60), []
+    for original in (prose(100), prose(90) + passage):
+        for edits in [0, 1, 1, 2, 2, 3, 4] * 4:
+            copy = list(original)
+            for place in rng.sample(range(len(copy)), edits):
+                copy[place] = prose(1)[0]
+            texts.append(" ".join(copy[:len(copy) - rng.randrange(12)]))
+    texts += [" ".join(prose(rng.randint(5, 80)) + passage) for _ in range(40)]
+    rng.shuffle(texts)
+    assert _linked(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")) == _components(texts)
+
+
+def test_low_similarities_are_refused(docs):
+    with pytest.raises(ValueError, match="percent"):
+        jaccard_join.link_similar(docs, percent=50)
 
 
 def test_repeats_are_cut_as_by_brute_force(docs):

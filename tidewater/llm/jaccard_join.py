@@ -4,7 +4,9 @@ Equal sets are one set from the start. For the others, three facts bound the sea
 loses a link.
 
 1. Two similar sets share several of their smallest hashes. Only these are counted across the
-   corpus, and a set that shares too few with any other is out. That removes most documents.
+   corpus, and a set that shares too few with any other is out. That removes most documents. Of the
+   rest all n-grams are counted, and most of a set's must occur elsewhere; a passage that many
+   documents have in common is not enough.
 2. What a small set still shares is enumerated as fixed-size subsets (pairs of n-grams), which few
    unrelated documents have in common. For large sets that would be too many subsets; they scan the
    inverted lists of single n-grams instead. The boundary is the size at which the estimated cost
@@ -115,13 +117,18 @@ def _boundary(sets: DataFrame) -> int:
     return int(2 ** (rows[best]["step"] / 4)) if best < len(rows) else 1 << 30
 
 
+def _shared(grams: DataFrame) -> DataFrame:
+    """N-grams of more than one set, with the number of sets as ``df``."""
+    return grams.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
+
+
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
     """Keys of each set, such that any two similar sets have one in common."""
     x = _boundary(sets)
-    light = sets.filter(F.col("size") < x).select("set", "size", F.explode(F.flatten(F.transform(
+    light = sets.filter(F.col("size") < x).select("set", "size", "shared", F.explode(F.flatten(F.transform(
         F.col("rare"), lambda a, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda b: F.xxhash64(a.token, b.token))))).alias("key"))
     # A small set can be similar to a large one near the boundary, so it is in the lists as well.
-    heavy = sets.filter(100 * F.col("size").cast("long") >= x * percent).select("set", "size", F.explode(F.expr("slice(rare, 1, greatest(size(rare) - 1, 1)).token")).alias("key"))
+    heavy = sets.filter(100 * F.col("size").cast("long") >= x * percent).select("set", "size", "shared", F.explode(F.expr("slice(rare, 1, greatest(size(rare) - 1, 1)).token")).alias("key"))
     return light.union(heavy)
 
 
@@ -145,45 +152,53 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     Two documents are linked when their sets of ``words``-word n-grams have at least ``percent``
     percent of their union in common; A-Z count as lower case. ``component_id`` is the smallest key
     that links lead to. A text without words, or null, has 0 n-grams and is linked with nothing.
-    Repeated rows are linked with each other. Sets are told apart by 64-bit hashes.
+    Repeated rows are linked with each other. Sets are told apart by 64-bit hashes. ``percent`` must
+    be over 50, since the search relies on two n-grams in common.
     """
+    if not 50 < percent <= 100:
+        raise ValueError(f"percent must be over 50 and at most 100, not {percent}")
     profile = F.col("p")
     profiles = workspace.checkpoint(
         docs.select(F.col(key).alias("id"), _profiles(F.col(text), words, percent).alias("p")).select("id", profile.set.alias("set"), profile.size.alias("size"), profile.low.alias("low")))
     lows = workspace.checkpoint(profiles.filter(F.size("low") > 0).groupBy("set", "size").agg(F.first("low").alias("low"), F.min("id").alias("id")))
 
+    # Sets that share too little with the rest of the corpus go, first by their smallest n-grams, then by all.
+    least = F.expr(f"cast(ceil({percent} * size / 100) as int)")
+    common = F.least(F.floor(least / 20) + 2, least)
     grams = lows.select("set", "size", F.explode("low").alias("token"))
-    shared = grams.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
-    least = F.expr(f"ceil({percent} * size / 100)")
-    common = F.least(F.floor(least / 20) + 2, least).cast("int")
+    likely = grams.join(_shared(grams), "token").groupBy("set", "size").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= common)
+    wanted = likely.select("set").join(lows, "set").select("id", F.col("set").alias("wanted"))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    wholes = workspace.checkpoint(texts.join(wanted, "id").select(F.col("wanted").alias("set"), _whole_sets(F.col("text"), words).alias("whole")).dropDuplicates(["set"]))
+    grams = wholes.select("set", F.size("whole").alias("size"), F.explode("whole").alias("token"))
     sets = workspace.checkpoint(
-        grams.join(shared, "token").groupBy("set", "size").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("rare"))
-        .withColumn("common", common).filter(F.size("rare") >= F.col("common"))
-        .select("set", "size", F.expr("slice(rare, 1, size(rare) - common + 2)").alias("rare")))
+        grams.join(_shared(grams), "token").groupBy("set", "size").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("rare"))
+        .withColumn("least", least).filter(F.size("rare") >= F.col("least"))
+        .select("set", "size", F.size("rare").alias("shared"), F.expr("slice(rare, 1, size(rare) - least + 2)").alias("rare")))
 
     keyed = _keys(sets, percent)
     # Copies share thousands of keys. Of those with the same members, one says as much as all.
     groups = (keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set")).alias("members")).filter("n > 1")
               .groupBy("n", "members").agg(F.min("key").alias("key")).select("key"))
-    keyed = workspace.checkpoint(keyed.join(groups, "key").select("key", "set", "size"))
-    wanted = keyed.select("set").distinct().join(lows, "set").select("id", "set").withColumnRenamed("set", "wanted")
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    wholes = workspace.checkpoint(texts.join(wanted, "id").select(F.col("wanted").alias("set"), _whole_sets(F.col("text"), words).alias("whole")).dropDuplicates(["set"]))
+    keyed = workspace.checkpoint(keyed.join(groups, "key").select("key", "set", "size", "shared"))
 
     links, tested, roots = None, None, keyed.select("set").distinct().withColumn("root", F.col("set"))
     for turn in range(STAR_ROUNDS + 1):
         placed = keyed.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+        # First the set with the fewest n-grams of its own: edited copies are closest to their original.
+        own = (F.col("size") - F.col("shared")) / F.col("size") if turn == 0 else F.lit(0.0)
         of = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.mode("root").alias("main"),
-                                       F.min_by(F.struct("set", "size", "root"), F.xxhash64("set", F.lit(turn))).alias("hub")).filter("lo != hi")
-        open_ = placed.join(of, "key")
-        fits = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
+                                       F.min_by(F.struct("set", "size", "shared", "root"), F.struct(own, F.xxhash64("set", F.lit(turn)))).alias("hub")).filter("lo != hi")
+        open_ = placed.join(of, "key").withColumn("own", F.struct("size", "shared"))
+        # No two sets have more in common than either shares with the whole corpus.
+        fits = lambda x, y: (100 + percent) * F.least(x.shared, y.shared) >= percent * (x.size + y.size)
         if turn < STAR_ROUNDS:
-            pairs = open_.filter((F.col("root") != F.col("hub.root")) & fits(F.col("size"), F.col("hub.size"))).select(F.col("set").alias("x"), F.col("hub.set").alias("y"))
+            pairs = open_.filter((F.col("root") != F.col("hub.root")) & fits(F.col("own"), F.col("hub"))).select(F.col("set").alias("x"), F.col("hub.set").alias("y"))
         else:
             # The rest: all that is outside the main connected part of a group, against the group.
-            one = open_.filter("root != main").select("key", F.col("set").alias("x"), F.col("root").alias("root_x"), F.col("size").alias("size_x"))
-            other = open_.select("key", F.col("set").alias("y"), F.col("root").alias("root_y"), F.col("size").alias("size_y"))
-            pairs = one.join(other, "key").filter((F.col("root_x") != F.col("root_y")) & fits(F.col("size_x"), F.col("size_y"))).select("x", "y")
+            one = open_.filter("root != main").select("key", F.col("set").alias("x"), F.col("root").alias("root_x"), F.col("own").alias("own_x"))
+            other = open_.select("key", F.col("set").alias("y"), F.col("root").alias("root_y"), F.col("own").alias("own_y"))
+            pairs = one.join(other, "key").filter((F.col("root_x") != F.col("root_y")) & fits(F.col("own_x"), F.col("own_y"))).select("x", "y")
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         pairs = workspace.checkpoint(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         found = workspace.checkpoint(_similar(pairs, lows, wholes, percent))
