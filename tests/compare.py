@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["marks", "book_assets", "instruments", "curve_rates", "return_files", "books"]
+TABLES = ["marks", "book_assets", "instruments", "curve_rates", "return_files", "books", "policy_meetings"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -19,6 +19,7 @@ CASES = {
     "price_scan": (X.PRICE_SCAN_SQL, KEY),
     "panel_densify": (X.PANEL_DENSIFY_SQL, KEY),
     "panel_unpivot": (X.PANEL_UNPIVOT_SQL, KEY),
+    "event_blackout_flags": (X.EVENT_BLACKOUT_FLAGS_SQL, ["book_id", "trade_date"]),
     "log_returns": (X.LOG_RETURNS_SQL, KEY),
     "simple_returns": (X.SIMPLE_RETURNS_SQL, KEY),
     "forward_returns": (X.FORWARD_RETURNS_SQL, KEY),
@@ -71,7 +72,7 @@ def test_job_matches_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", ["marks_ingest", "marks_quality_report", "curve_ingest", "momentum",
                                   "panel_gaps", "curve_panel", "carry_proxy", "training_set",
                                   "panel_unpivot", "constrained_weights", "strategy_volatility",
-                                  "rebased_equity"])
+                                  "rebased_equity", "event_blackout_flags"])
 def test_odd_tables_match_sql(spark, data_dir, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     root = f"{data_dir}/odd"

@@ -41,6 +41,16 @@ FROM ({PANEL_DENSIFY_SQL}) g
 WHERE price IS NOT NULL
 """
 
+EVENT_BLACKOUT_FLAGS_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (meeting_id) * FROM policy_meetings ORDER BY meeting_id, announced_at DESC),
+d AS (SELECT DISTINCT book_id, trade_date FROM ({PANEL_DENSIFY_SQL}) g)
+SELECT book_id, trade_date,
+       EXISTS (SELECT 1 FROM m WHERE starts_on <= ends_on AND date_trunc('week', starts_on) <= date_trunc('week', d.trade_date)
+               AND date_trunc('week', ends_on) >= date_trunc('week', d.trade_date)) AS is_meeting_week,
+       EXISTS (SELECT 1 FROM m WHERE d.trade_date >= blackout_from AND d.trade_date < starts_on) AS is_blackout
+FROM d
+"""
+
 LOG_RETURNS_SQL = f"""
 SELECT book_id, instrument_id, trade_date,
        ln(price) - lag(ln(price)) OVER (PARTITION BY book_id, instrument_id ORDER BY trade_date) AS log_ret

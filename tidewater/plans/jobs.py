@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater import workspace
 from tidewater.config import DEFAULT, BacktestConfig
 from tidewater.functions.columns import BOOK, BOOK_DATE, DATE, KEY
-from tidewater.operators import allocation, panel, performance, segments, signals, windows
+from tidewater.operators import allocation, events, panel, performance, segments, signals, windows
 from tidewater.operators.gate import FOLD
 from tidewater.plans import pipeline as pl
 from tidewater.plans.pipeline import Pipeline
@@ -109,6 +109,13 @@ def panel_gaps(spark: SparkSession, root: str) -> DataFrame:
     return panel.panel_gaps(Pipeline(spark, root).grid)
 
 
+def event_blackout_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Each book's price dates, flagged if in a policy-meeting week or in the blackout before a meeting."""
+    p = Pipeline(spark, root)
+    dates = p.prices.filter("price is not null").select(*BOOK_DATE).distinct().join(p.book_assets, BOOK, "left_semi")
+    return events.event_blackout_flags(dates.select(*BOOK_DATE), read_table(spark, root, "policy_meetings"))
+
+
 def panel_slice(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     chosen = p.instruments.filter(F.col("asset_class") == SLICE_ASSET_CLASS)

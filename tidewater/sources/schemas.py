@@ -70,6 +70,14 @@ RETURN_FILES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+POLICY_MEETINGS = T.StructType([
+    T.StructField("meeting_id", T.LongType()),
+    T.StructField("starts_on", T.DateType()),
+    T.StructField("ends_on", T.DateType()),
+    T.StructField("blackout_from", T.DateType()),
+    T.StructField("announced_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "marks": MARKS,
     "curve_rates": CURVE_RATES,
@@ -77,6 +85,7 @@ SCHEMAS = {
     "instruments": INSTRUMENTS,
     "books": BOOKS,
     "return_files": RETURN_FILES,
+    "policy_meetings": POLICY_MEETINGS,
 }
 
 _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
