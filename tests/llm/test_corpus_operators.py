@@ -168,6 +168,18 @@ def test_benchmark_passages_survive_replaced_words(spark, docs):
     assert decontamination.find_overlaps(docs, benchmark.limit(0)).filter("size(overlaps) > 0").count() == 0
 
 
+def test_a_passage_of_a_long_item_is_found(spark):
+    words = [f"word{i}" for i in range(400)]
+    quote = words[100:130]
+    changed = ["other" if i % 7 == 3 else w for i, w in enumerate(quote)]
+    split = [*quote[:10], "so", "to", "say", *quote[10:20]]
+    texts = [quote, changed, split, words[100:113], words[100:110], words[100:108] + ["x"] * 20 + words[200:208]]
+    docs = spark.createDataFrame([(i, " ".join(["before", *t, "after"])) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id bigint, text string")
+    found = decontamination.find_overlaps(docs, benchmark).filter("size(overlaps) > 0")
+    assert {r.doc_id for r in found.collect()} == {0, 1, 2, 3}
+
+
 def test_neighbouring_personal_data_is_told_apart(spark):
     card, phone, mail, ip = "4111111111111111", "+1 (578) 555-6437", "ann.lee@mail.example.com", "10.20.30.40"
     rows = [(i, f"call {v} now") for i, v in enumerate([card, phone, mail, ip] * 5)]

@@ -23,8 +23,12 @@ from tidewater.llm import texts as tx
 MASKS = ("11011011", "10110111", "11101101")
 SPAN = len(MASKS[0])
 MIN_SHARE = 0.6
+# So many agreeing words in one passage are a copy, however long the rest of the item is.
+MIN_PASSAGE = 13
 # A word counts as overlap if most words around it, itself included, agree as well.
 AROUND, AGREE = 5, 3
+# Pieces of a copy belong to one passage if at most this many words were inserted or dropped between them.
+SHIFT = 5
 # The benchmark is searched in blocks of this many words: about 60 MB in each task.
 BLOCK_WORDS = 1_000_000
 
@@ -50,6 +54,14 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tx.span_hashes(b.data, starts, ends), text
 
 
+def longest_passage(agree: np.ndarray) -> int:
+    """Most agreeing words in one stretch of an item; single replaced words do not end a stretch."""
+    dense = np.convolve(agree, np.ones(AROUND, int), "same") >= AGREE
+    edges = np.flatnonzero(np.diff(np.r_[0, dense, 0]))
+    total = np.r_[0, np.cumsum(agree)]
+    return int((total[edges[1::2]] - total[edges[::2]]).max(initial=0))
+
+
 @dataclass
 class Index:
     """A block of the benchmark: its items' words and its sorted seeds."""
@@ -84,14 +96,16 @@ class Index:
             there.append(self.at[np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())])
         return np.concatenate(here), np.concatenate(there)
 
-    def overlaps(self, texts: pa.Array) -> list[list[tuple[int, float]]]:
-        """For each text, the items found in it with the share of their words that it has."""
+    def overlaps(self, texts: pa.Array) -> list[list[tuple[int, float, int]]]:
+        """For each text, the items found in it, the share of their words that it has and those in the longest passage."""
         words, text = hashed_words(texts)
         ends = np.searchsorted(text, np.arange(len(texts)), "right")
         begins = np.searchsorted(text, np.arange(len(texts)), "left")
         here, there = self.hits(words, text)
         item = np.searchsorted(self.bounds, there, "right") - 1
         covered: dict[tuple[int, int], np.ndarray] = {}
+        longest: dict[tuple[int, int], int] = {}
+        last, place = (-1, -1, 0), np.zeros(0, bool)
         for doc, i, start in np.unique(np.stack([text[here], item, here - (there - self.bounds[item])], 1), axis=0):
             own = self.words[self.bounds[i]:self.bounds[i + 1]]
             lo, hi = max(start, begins[doc]), min(start + len(own), ends[doc])
@@ -100,9 +114,13 @@ class Index:
             agree &= np.convolve(agree, np.ones(AROUND, int), "same") >= AGREE
             key = int(doc), int(i)
             covered[key] = covered[key] | agree if key in covered else agree
-        out: list[list[tuple[int, float]]] = [[] for _ in range(len(texts))]
+            place = place | agree if last[:2] == key and start - last[2] <= SHIFT else agree
+            last = *key, start
+            if np.count_nonzero(place) > longest.get(key, 0):
+                longest[key] = max(longest.get(key, 0), longest_passage(place))
+        out: list[list[tuple[int, float, int]]] = [[] for _ in range(len(texts))]
         for (doc, i), agree in sorted(covered.items()):
-            out[doc].append((i, float(agree.mean())))
+            out[doc].append((i, float(agree.mean()), longest.get((doc, i), 0)))
         return out
 
 
@@ -120,10 +138,10 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, block_words: int) ->
         yield Index.of(pa.array(ids, kind), pa.array(texts, pa.string()))
 
 
-def _lookup(shared: Broadcast, min_share: float) -> Callable[[pa.Array], pa.Array]:
+def _lookup(shared: Broadcast, min_share: float, min_passage: int) -> Callable[[pa.Array], pa.Array]:
     def overlaps(texts: pa.Array) -> pa.Array:
         index = shared.value
-        found = [[(i, s) for i, s in row if s >= min_share] for run in tx.runs(texts) for row in index.overlaps(run)]
+        found = [[(i, s) for i, s, n in row if s >= min_share or n >= min_passage] for run in tx.runs(texts) for row in index.overlaps(run)]
         flat = [x for row in found for x in row]
         entries = pa.StructArray.from_arrays(
             [index.ids.take(pa.array([i for i, _ in flat], pa.int64())), pa.array([s for _, s in flat], pa.float64())],
@@ -135,17 +153,18 @@ def _lookup(shared: Broadcast, min_share: float) -> Callable[[pa.Array], pa.Arra
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                   item_text: str = "text", min_share: float = MIN_SHARE, into: str = "overlaps",
-                  block_words: int = BLOCK_WORDS) -> DataFrame:
+                  block_words: int = BLOCK_WORDS, min_passage: int = MIN_PASSAGE) -> DataFrame:
     """``docs`` with an array column of the benchmark items found in each text.
 
     An entry has the item's id (``item``) and the ``share`` of its words that the text has in
-    place, ``min_share`` at least. Case of A-Z is ignored; words inserted or dropped in a copy
-    split it into pieces, whose words add up. Null and blank texts have no overlaps. Items of
+    place. An item is found if that is ``min_share`` at least, or if ``min_passage`` of its words
+    agree in one passage. Case of A-Z is ignored; words inserted or dropped in a copy split it
+    into pieces, whose words add up. Null and blank texts have no overlaps. Items of
     fewer than eight words have no seeds and are never found: so few words are no evidence.
     Repeated items are reported each. A larger benchmark takes more blocks, not more memory.
     """
     item_type = f"array<struct<item:{benchmark.schema[item_id].dataType.simpleString()},share:double>>"
     columns = [
-        tx.computed(_lookup(docs.sparkSession.sparkContext.broadcast(index), min_share), item_type, F.col(text))
+        tx.computed(_lookup(docs.sparkSession.sparkContext.broadcast(index), min_share, min_passage), item_type, F.col(text))
         for index in _blocks(benchmark, item_id, item_text, block_words)]
     return docs.withColumn(into, reduce(F.concat, columns) if columns else F.array().cast(item_type))
