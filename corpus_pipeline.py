@@ -23,10 +23,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    linked = jaccard_join.link_similar(docs.select("doc_id", "text"))
-    dropped = linked.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Ids may be null, which come last, or repeated: a row is known by its id and the hash of its text.
+    Texts without words are no duplicates of each other.
+    """
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    worded = docs.filter(has_words).withColumn("_hash", F.xxhash64("text"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_hash").alias("hash"))
+    linked = jaccard_join.link_similar(worded.select(row.alias("row"), "text"), "row")
+    dropped = linked.filter("row != component_id").select("row.id", "row.hash").distinct()
+    kept = worded.join(dropped, worded["doc_id"].eqNullSafe(dropped["id"]) & (worded["_hash"] == dropped["hash"]), "left_anti")
+    return kept.dropDuplicates(["doc_id", "_hash"]).select(docs.columns).union(docs.filter(~has_words))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

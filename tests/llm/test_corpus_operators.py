@@ -17,6 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidewater.llm import (byte_bpe, decontamination, jaccard_join, language_id, personal_data, quality_rules,
                            sharding, substring_dedup, token_counts, token_files)
 from tidewater.llm.pieces import read_ranks
@@ -139,6 +140,31 @@ def test_edited_copies_and_a_common_passage_match_all_pairs(spark):
     assert _linked(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")) == _components(texts)
 
 
+def test_null_and_repeated_ids_keep_their_texts(spark):
+    rng = random.Random(8)
+    prose = lambda: " ".join(f"w{rng.randrange(5000)}" for _ in range(80))
+    a, b, c, d, e = (prose() for _ in range(5))
+    near = lambda text: text.rsplit(" ", 2)[0]
+    rows = [(1, a), (2, near(a)), (2, b), (None, c), (None, near(c)), (None, d), (None, near(b)), (3, e), (3, e), (3, near(e)), (4, None), (4, None), (None, " ")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    of_three = [r for r in kept if r[0] == 3]
+    assert len(of_three) == 1 and of_three[0][1] in (e, near(e))
+    of_c = [r for r in kept if r in ((None, c), (None, near(c)))]
+    assert len(of_c) == 1
+    rest = [r for r in kept if r not in of_three + of_c]
+    assert sorted(rest, key=str) == sorted([(1, a), (2, b), (None, d), (4, None), (4, None), (None, " ")], key=str)
+
+
+def test_null_and_repeated_ids_are_linked_by_their_own_texts(spark):
+    rng = random.Random(9)
+    a, b = (" ".join(f"w{rng.randrange(5000)}" for _ in range(80)) for _ in range(2))
+    near = lambda text: text.rsplit(" ", 2)[0]
+    docs = spark.createDataFrame([(None, a), (5, near(a)), (1, b), (1, "other words " + a[::-1]), (7, near(b))], "doc_id bigint, text string")
+    got = sorted(((r.doc_id, r.component_id) for r in jaccard_join.link_similar(docs).collect()), key=str)
+    assert got == sorted([(None, 5), (5, 5), (1, 1), (1, 1), (7, 1)], key=str)
+
+
 def test_low_similarities_are_refused(docs):
     with pytest.raises(ValueError, match="percent"):
         jaccard_join.link_similar(docs, percent=50)

@@ -152,24 +152,25 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     Two documents are linked when their sets of ``words``-word n-grams have at least ``percent``
     percent of their union in common; A-Z count as lower case. ``component_id`` is the smallest key
     that links lead to. A text without words, or null, has 0 n-grams and is linked with nothing.
-    Repeated rows are linked with each other. Sets are told apart by 64-bit hashes. ``percent`` must
+    Repeated rows are linked with each other; keys may be null or stand for several texts. Sets, and
+    rows by key and text, are told apart by 64-bit hashes. ``percent`` must
     be over 50, since the search relies on two n-grams in common.
     """
     if not 50 < percent <= 100:
         raise ValueError(f"percent must be over 50 and at most 100, not {percent}")
-    profile = F.col("p")
+    profile, row = F.col("p"), F.xxhash64(key, text).alias("row")
     profiles = workspace.checkpoint(
-        docs.select(F.col(key).alias("id"), _profiles(F.col(text), words, percent).alias("p")).select("id", profile.set.alias("set"), profile.size.alias("size"), profile.low.alias("low")))
-    lows = workspace.checkpoint(profiles.filter(F.size("low") > 0).groupBy("set", "size").agg(F.first("low").alias("low"), F.min("id").alias("id")))
+        docs.select(F.col(key).alias("id"), row, _profiles(F.col(text), words, percent).alias("p")).select("id", "row", profile.set.alias("set"), profile.size.alias("size"), profile.low.alias("low")))
+    lows = workspace.checkpoint(profiles.filter(F.size("low") > 0).groupBy("set", "size").agg(F.first("low").alias("low"), F.min("row").alias("row")))
 
     # Sets that share too little with the rest of the corpus go, first by their smallest n-grams, then by all.
     least = F.expr(f"cast(ceil({percent} * size / 100) as int)")
     common = F.least(F.floor(least / 20) + 2, least)
     grams = lows.select("set", "size", F.explode("low").alias("token"))
     likely = grams.join(_shared(grams), "token").groupBy("set", "size").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= common)
-    wanted = likely.select("set").join(lows, "set").select("id", F.col("set").alias("wanted"))
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    wholes = workspace.checkpoint(texts.join(wanted, "id").select(F.col("wanted").alias("set"), _whole_sets(F.col("text"), words).alias("whole")).dropDuplicates(["set"]))
+    wanted = likely.select("set").join(lows, "set").select("row", F.col("set").alias("wanted"))
+    texts = docs.select(row, F.col(text).alias("text"))
+    wholes = workspace.checkpoint(texts.join(wanted, "row").select(F.col("wanted").alias("set"), _whole_sets(F.col("text"), words).alias("whole")).dropDuplicates(["set"]))
     grams = wholes.select("set", F.size("whole").alias("size"), F.explode("whole").alias("token"))
     sets = workspace.checkpoint(
         grams.join(_shared(grams), "token").groupBy("set", "size").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("rare"))
