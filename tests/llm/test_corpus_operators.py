@@ -218,6 +218,14 @@ def test_neighbouring_personal_data_is_told_apart(spark):
     assert out[101].spans == [] and out[101].masked is None
 
 
+def test_overlapping_spans_are_masked_to_the_last_end(spark):
+    texts = ["+49 170 1234567 007bond@mail.example", "call +49 170 1234567 007bond@mail.example or 10.20.30.40 now"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    spans = personal_data.find_spans(F.col("text"), personal_data.SpanModel())
+    masked = docs.withColumn("spans", spans).select(personal_data.mask_spans(F.col("text"), F.col("spans")).alias("m"))
+    assert [r.m for r in masked.collect()] == ["<phone>", "call <phone> or <ip> now"]
+
+
 def test_patterns_match_plain_search():
     rng = random.Random(3)
     for _ in range(300):

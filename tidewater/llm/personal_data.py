@@ -281,11 +281,14 @@ def find_spans(text: Column, model: SpanModel) -> Column:
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; of overlapping spans the first."""
+    """The text with each span replaced by its kind in angle brackets.
+
+    Overlapping spans are masked as one, from the first start to the last end, under the first one's kind.
+    """
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     step = lambda done, s: F.when(s.start >= done.at, F.struct(
         F.concat(done.out, F.substring(text, done.at + 1, s.start - done.at), F.lit("<"), s.kind, F.lit(">")).alias("out"),
-        s.end.alias("at"))).otherwise(done)
+        s.end.alias("at"))).otherwise(F.struct(done.out.alias("out"), F.greatest(done.at, s.end).alias("at")))
     finish = lambda done: F.concat(done.out, F.substring(text, done.at + 1, F.length(text)))
     return F.when(F.size(spans) > 0, F.aggregate(ordered, start, step, finish)).otherwise(text)
