@@ -206,6 +206,19 @@ def test_a_passage_of_a_long_item_is_found(spark):
     assert {r.doc_id for r in found.collect()} == {0, 1, 2, 3}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    rng = random.Random(6)
+    han = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(n))
+    long, brief = han(60), han(6)
+    items = [(1, "Name the largest moon"), (2, long), (3, brief), (4, ""), (5, "name the largest moon")]
+    texts = ["name the largest moon", "now name the  LARGEST moon please", "name the moon", f"{han(9)}{long[:20]}{han(1)}{long[21:40]}{han(9)}",
+             han(5) + brief + han(5), brief[:5], han(80), long[:12] + han(40), f"x{brief}y", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = decontamination.find_overlaps(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    got = {r.doc_id: [o.item for o in r.overlaps] for r in found.collect() if r.overlaps}
+    assert got == {0: [1, 5], 1: [1, 5], 3: [2], 4: [3], 8: [3]}
+
+
 def test_neighbouring_personal_data_is_told_apart(spark):
     card, phone, mail, ip = "4111111111111111", "+1 (578) 555-6437", "ann.lee@mail.example.com", "10.20.30.40"
     rows = [(i, f"call {v} now") for i, v in enumerate([card, phone, mail, ip] * 5)]
