@@ -268,6 +268,12 @@ def test_languages_of_held_out_documents(spark):
     assert all(r.p.language == (r.lang or "und") and 0 <= r.p.score <= 1 for r in got)
 
 
+def test_rare_languages_are_in_the_model(spark):
+    rows = [(i, f"common words {i}", "aa") for i in range(3000)] + [(None, f"rare sounds {i}", "zz") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert language_id.train(docs, f"{FOLDER}/byte_bpe_multi_50k.tiktoken", sample=10, rounds=1).languages == ["aa", "zz"]
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     ids = [5, 9, 9, 1, 2, 3, 4, 5, 6, 7, 8, 9, 1]
     np.array(ids, "<u2").tofile(tmp_path / "a.bin")

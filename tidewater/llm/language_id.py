@@ -24,6 +24,8 @@ from tidewater.llm import texts as tx
 from tidewater.llm.pieces import Trie, read_ranks
 
 SAMPLE = 10_000
+# A rare language keeps about this many documents of the sample at least, or all that it has.
+LEAST_PER_LANGUAGE = 200
 ROUNDS = 2
 UNKNOWN = "und"
 # A longer word is scored in stretches of this many bytes, which keeps its probability above zero.
@@ -119,17 +121,21 @@ def _expect(shared: Broadcast) -> Callable:
 
 def train(labelled: DataFrame, ranks: str, text: str = "text", label: str = "lang", key: str = "doc_id",
           sample: int = SAMPLE, rounds: int = ROUNDS) -> LanguageModel | None:
-    """Fit the piece probabilities on about ``sample`` labelled documents, chosen by a hash of ``key``.
+    """Fit the piece probabilities on about ``sample`` labelled documents, chosen by a hash of ``key`` and text.
 
+    Rare languages are sampled at a higher rate, so that none is missing from the model.
     Rows with a null label or text are left out; without any other there is no model. Only sums per
     piece and language reach the driver, so their number is bounded by the vocabulary.
     """
     rows = labelled.filter(F.col(label).isNotNull() & F.col(text).isNotNull())
-    count = rows.count()
-    if not count:
+    rows = rows.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"), F.xxhash64(F.lit("sample"), key, text).alias("hash"))
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if not counts:
         return None
-    chosen = workspace.checkpoint(rows.filter(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(-(-count // sample))) == 0)
-                                  .select(F.col(label).cast("string").alias("label"), F.col(text).alias("text")).repartition(24))
+    usual = -(-sum(counts.values()) // sample)
+    steps = rows.sparkSession.createDataFrame(
+        [(name, max(1, min(usual, n // LEAST_PER_LANGUAGE))) for name, n in counts.items()], "label string, step bigint")
+    chosen = workspace.checkpoint(rows.join(F.broadcast(steps), "label").filter("pmod(hash, step) = 0").select("label", "text").repartition(24))
     languages = [row[0] for row in chosen.select("label").distinct().orderBy("label").collect()]
     _, size = vocabulary(ranks)
     model = LanguageModel(languages, np.full((size, max(1, len(languages))), 1 / size), ranks)
