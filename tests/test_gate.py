@@ -7,6 +7,8 @@ both gradients of the soft-target cross-entropy are zero.
 
 from __future__ import annotations
 
+import dataclasses
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -60,6 +62,11 @@ def test_fit_meets_elastic_net_optimality(fitted):
             assert abs(g1) <= l1 + 1e-9
 
 
+def test_fits_that_do_not_converge_raise(fitted):
+    with pytest.raises(RuntimeError, match="not converged"):
+        gate.fit(fitted[1], ["book_id"], dataclasses.replace(DEFAULT, max_newton_steps=1))
+
+
 def test_calibration_meets_platt_optimality(fitted):
     pdf, _, models, calib = fitted
     both = models.merge(calib, on=["book_id", "fold"])

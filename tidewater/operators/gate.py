@@ -115,7 +115,8 @@ def _newton(state: DataFrame, data: DataFrame, keys: list[str], params: list[str
     every ``LINEAGE_CUT_STEPS`` iterations, so a lost executor recomputes at most
     that many steps; the only value that reaches the driver is the number of models
     still active. Returns the
-    final state with ``keys`` and ``params``.
+    final state with ``keys`` and ``params``; models still active after the last
+    allowed step have not converged and raise an error.
     """
     tol = cfg.newton_tolerance
     best = ["_best_" + p for p in params]
@@ -174,6 +175,8 @@ def _newton(state: DataFrame, data: DataFrame, keys: list[str], params: list[str
             state = state.persist(StorageLevel.MEMORY_AND_DISK)
         n_active = state.filter(~F.col("_done")).count()
         previous.unpersist()
+    if n_active:
+        raise RuntimeError(f"{n_active} models have not converged after {cfg.max_newton_steps} Newton steps")
     return state.select(*keys, *params)
 
 
