@@ -1,8 +1,8 @@
 """The corpus operators applied to a folder of tables.
 
-Each function takes ``(spark, folder)``, where the folder holds ``documents.parquet`` and, for
-decontamination, ``benchmark.parquet``. It applies its operator to every whole text and returns
-one compact row per document.
+Each function takes ``(spark, folder)``, where the folder holds ``documents.parquet`` and, where a
+query needs them, ``benchmark.parquet``, ``labels.parquet`` or ``embeddings.parquet``. It applies its
+operator to every whole row and returns one compact row for each.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import workspace
-from tidewater.llm import byte_bpe, decontamination, jaccard_join, language_id, personal_data, quality_rules, sharding, substring_dedup, token_files
+from tidewater.llm import (byte_bpe, centroid_clustering, decontamination, jaccard_join, language_id, personal_data,
+                           quality_classifier, quality_rules, sharding, substring_dedup, token_alignment, token_files)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 MANY_LANGUAGES = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 
@@ -114,3 +117,28 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occur earlier."""
     left = substring_dedup.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, from a model of labels whose key's checksum is not 1 modulo 3."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = _documents(spark, folder).select("doc_id", "text", quality_classifier.size_range(F.col("n_chars")).alias("length"))
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").filter(~held_out)
+    model = quality_classifier.train(docs, labels, "doc_id", "quality", metadata=("length",))
+    return docs.select("doc_id", held_out.alias("held_out"), quality_classifier.score(F.col("text"), model, ("length",)).alias("score")).select(
+        "*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each embedding after ten rounds from eight centroids, with its distance and the sums of distances."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    assigned, centroids = centroid_clustering.cluster(vectors, dimensions=64, k=8, rounds=10, seed=3, key="vec_id", vector="embedding")
+    sums = {row["cluster"]: row["inertia"] for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    about = spark.createDataFrame([(c, inertia, sum(sums.values()), centroids.digest(c)) for c, inertia in sums.items()],
+                                  "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return assigned.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document, and how common its links are."""
+    return token_alignment.align(_documents(spark, folder).select("doc_id", "text"), _tokenizer(BYTE_TOKENIZER), _tokenizer(PIECE_MODEL))

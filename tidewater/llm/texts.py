@@ -148,38 +148,49 @@ def computed(function, type_: str, *columns: Column) -> Column:
     return F.arrow_udf(function, type_).asNondeterministic()(*columns)
 
 
+# Bytes that a memo's entry takes beside its key and value.
+ENTRY_BYTES = 160
+
+
 @dataclass
 class Memo:
     """Values of distinct keys, each computed once while the memo holds it.
 
-    ``compute`` maps a list of keys to a list of byte strings. A memo of more than ``limit``
-    entries is emptied, so its memory is bounded; results do not depend on it. Keys are computed
-    in groups whose arrays fit in a processor's cache.
+    ``compute`` maps a list of keys to a list of byte strings. A memo of more than ``limit`` bytes is
+    emptied, so its memory is bounded; results do not depend on it. Keys are computed in groups
+    whose arrays fit in a processor's cache.
     """
 
     compute: Callable[[list[bytes]], list[bytes]]
-    limit: int = 600_000
+    limit: int = 64 << 20
     group: int = 4_000
 
     def __post_init__(self) -> None:
         self.known: dict[bytes, bytes] = {}
+        self.size = 0
 
-    def __call__(self, keys: pa.Array) -> pa.Array:
-        """The value of each key of a binary column; their bytes lie end to end in its buffer."""
-        if not len(keys):
-            return pa.array([], pa.large_binary())
+    def distinct(self, keys: pa.Array) -> tuple[list[bytes], pa.Array]:
+        """The values of the distinct keys of a binary column, and each key's place among them."""
         coded = keys.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > self.limit:
+        names = coded.dictionary.to_pylist()
+        if self.size > self.limit:
             self.known.clear()
-        values = list(map(self.known.get, distinct))
+            self.size = 0
+        values = list(map(self.known.get, names))
         missing = [i for i, value in enumerate(values) if value is None]
         for at in range(0, len(missing), self.group):
             places = missing[at:at + self.group]
-            keys = [distinct[i] for i in places]
-            for i, key, value in zip(places, keys, self.compute(keys)):
-                values[i] = self.known[key] = value
-        return pa.array(values, pa.large_binary()).take(coded.indices)
+            for i, value in zip(places, self.compute([names[i] for i in places])):
+                values[i] = self.known[names[i]] = value
+                self.size += len(names[i]) + len(value) + ENTRY_BYTES
+        return values, coded.indices
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        """The value of each key of a binary column; their bytes lie end to end in its buffer."""
+        if not len(keys):
+            return pa.array([], pa.large_binary())
+        values, places = self.distinct(keys)
+        return pa.array(values, pa.large_binary()).take(places)
 
 
 def packed(b: Bytes, starts: np.ndarray, ends: np.ndarray, inside: np.ndarray) -> pa.Array:

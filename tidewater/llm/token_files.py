@@ -28,6 +28,8 @@ from tidewater.llm.pieces import shared_filesystem
 
 LENGTH = 2048
 BATCH = 256
+# Parts of words whose ids are kept at once.
+KEPT_PARTS = 200_000
 # A word of lower-case Latin letters and the marks behind it are always separate pieces.
 PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([.,!?$%&*#:;]*)")
 
@@ -55,7 +57,7 @@ class WordEncoder:
 
     def _part(self, part: str) -> bytes:
         if part not in self.parts:
-            if len(self.parts) > self.memo.limit:
+            if len(self.parts) > KEPT_PARTS:
                 self.parts.clear()
             seen = "".join(map(self._letter, part))
             self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(seen)], "<u4").tobytes()
