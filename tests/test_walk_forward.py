@@ -12,8 +12,7 @@ from tidewater.config import DEFAULT
 from tidewater.operators import gate
 from tidewater.plans import pipeline
 
-# Two Newton steps are enough to tell models apart.
-CFG = DEFAULT.with_(n_folds=2, max_newton_steps=2)
+CFG = DEFAULT.with_(n_folds=2)
 D0 = dt.date(2024, 1, 1)
 ROWS = "book_id bigint, instrument_id bigint, trade_date date, asset_ord int, score double, label int, label_end date"
 SCHEDULE = "segment_id int, seg_start date, seg_end date"
@@ -66,9 +65,9 @@ def test_run_after_a_stop_fits_only_the_rest(labelled, schedule, fits):
     fits.limit = 1000
     resumed = models(pipeline.fit_segments(labelled, schedule, CFG, "stopped"))
     assert fits.seen == [66, 96]
-    assert [r[:3] for r in resumed] == [r[:3] for r in whole]
+    assert [r[:2] for r in resumed] == [r[:2] for r in whole]
     for a, b in zip(resumed, whole):
-        assert a[3:] == pytest.approx(b[3:], abs=1e-9)
+        assert a[2:] == pytest.approx(b[2:], abs=1e-9)
 
 
 def test_changed_rows_or_settings_are_fitted_again(labelled, schedule, fits):

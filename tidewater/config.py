@@ -51,7 +51,8 @@ class BacktestConfig:
     n_folds: int = 5
     min_class_rows: int = 5
     max_newton_steps: int = 60
-    newton_tolerance: float = 1e-12
+    # largest last step, relative to the parameters
+    newton_tolerance: float = 1e-10
 
     def with_(self, **changes) -> "BacktestConfig":
         return replace(self, **changes)

@@ -2,40 +2,39 @@
 
 Per model group (a book, or a book within a walk-forward segment):
 
-1. ``standardize``: centre the score and divide by its population deviation (1 if 0).
+1. ``standardize``: centre a feature and divide by its population deviation (1 if 0).
 2. ``stratified_folds``: cut each label class, in ``(trade_date, asset_ord)`` order, into
    five contiguous blocks, larger blocks first.
 3. ``fit``: for each held-out fold, minimise on the other folds
-   ``sum(logloss) + l1 * |w| + l2 * w^2`` (intercept unpenalised).
-4. ``calibrate``: fit ``sigmoid(a * margin + c)`` on the held-out fold's margins with
-   Platt's soft targets ``(n1 + 1) / (n1 + 2)`` and ``1 / (n0 + 2)``, unpenalised.
-5. ``predict``: average the five calibrated fold models.
-
-The fits are distributed Newton iterations: every model of every group advances at
-once, and each iteration is a single grouped aggregation of gradient and Hessian
-sums over the training rows (map-side pre-aggregated, so a group of any size never
-sits in one task). The per-model state (parameters, best point, objective) is a
-small DataFrame, one row per model, updated column-wise and checkpointed every
-iteration; the driver only learns how many models are still active. The step is a
-proximal Newton step for the L1 term (from coordinate-descent practice for elastic
-nets, Friedman, Hastie and Tibshirani 2010), and steps that would raise the
-objective are halved.
+   ``sum(logloss) + l1 * sum(|w|) + l2 * sum(w^2)`` (intercept unpenalised); then fit
+   ``sigmoid(a * margin + c)`` on the held-out fold's margins with Platt's soft targets
+   ``(n1 + 1) / (n1 + 2)`` and ``1 / (n0 + 2)``, unpenalised.
+4. ``predict``: average the five calibrated fold models.
+
+A fit takes Newton steps from sums over its rows: the loss, its slope and its curvature. Most
+groups are small enough for one task, which fits all of their models in one go. The rows of
+a larger group stay spread over the cluster: each step is then a Spark job that adds up the sums
+of all partitions, and only these sums reach the driver. Both ways share the same steps and
+reach the same optimum.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater import workspace
 from tidewater.config import DEFAULT, BacktestConfig
-from tidewater.functions.columns import BROADCAST_MAX_ROWS, DATE
+from tidewater.functions.columns import DATE
 
 FOLD = "fold"
-# Newton iterations between two checkpoints of the model state
-LINEAGE_CUT_STEPS = 5
-MODEL_FOLD = "model_fold"
+# Standardized features and the names of their coefficients.
+SCORE_ONLY = {"z": "coef"}
+# A group of more rows is fitted by the whole cluster.
+ROWS_IN_ONE_TASK = 1_000_000
 
 
 def scaler(train: DataFrame, groups: list[str], value: str = "score") -> DataFrame:
@@ -80,218 +79,205 @@ def stratified_folds(train: DataFrame, groups: list[str], n_folds: int = 5) -> D
     return ranked.withColumn(FOLD, fold.cast("int")).drop("_before", "_n", "_i")
 
 
-def _softplus(m):
-    return F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m)))
-
-
-def _sigmoid(m):
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-
-
-def _l1_distance(xs, ys):
-    return sum((F.abs(a - b) for a, b in zip(xs, ys)), F.lit(0.0))
-
-
-def _is_finite(c):
-    return ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-
-
-def _newton(state: DataFrame, data: DataFrame, keys: list[str], params: list[str], sums: list,
-            objective, step, cfg: BacktestConfig, carried: list[str] = ()) -> DataFrame:
-    """Advance many small Newton fits together; the state of every model stays a DataFrame.
+def _sums(x: np.ndarray, target: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Log-loss of a point with its slope and curvature, end to end; ``x`` has a leading column of ones."""
+    margin = x @ point
+    chance = 1 / (1 + np.exp(-margin))
+    loss = (np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin))) - target * margin).sum()
+    return np.r_[loss, x.T @ (chance - target), ((x * (chance * (1 - chance))[:, None]).T @ x).ravel()]
 
-    ``state`` holds one row per model: ``keys``, the parameters ``params``, and any
-    ``carried`` per-model constants. Each iteration joins the active models'
-    parameters to ``data``, reduces ``sums`` per model in one grouped aggregation
-    (partial aggregation map-side), and updates the state column-wise:
 
-    - a point whose ``objective`` exceeds the best accepted one is not stepped from;
-      the step back toward the best point is halved instead;
-    - otherwise the point becomes the best one and ``step`` gives the next point;
-    - a model is done when a step moves less than the tolerance (L1 distance), or
-      when the step is not finite (the point is then kept).
+class Newton:
+    """Proximal Newton steps of one logistic fit: an unpenalised intercept, then the coefficients.
 
-    The state (a few numbers per model) is persisted every iteration and checkpointed
-    every ``LINEAGE_CUT_STEPS`` iterations, so a lost executor recomputes at most
-    that many steps; the only value that reaches the driver is the number of models
-    still active. Returns the
-    final state with ``keys`` and ``params``; models still active after the last
-    allowed step have not converged and raise an error.
+    ``take`` receives the sums at ``point`` and moves on: halfway back to the best point if the
+    objective rose, else to the minimum of the local quadratic with its penalties, which coordinate
+    descent finds (Friedman, Hastie and Tibshirani 2010).
     """
-    tol = cfg.newton_tolerance
-    best = ["_best_" + p for p in params]
-    new = ["_new_" + p for p in params]
-    state = (state.withColumn("_best_obj", F.lit(None).cast("double"))
-             .select(*keys, *params, *carried, "_best_obj",
-                     *[F.lit(None).cast("double").alias(b) for b in best], F.lit(False).alias("_done")))
-    state = workspace.checkpoint(state)
-    n_active = state.count()
-    for i in range(cfg.max_newton_steps):
-        if n_active == 0:
-            break
-        active = state.filter(~F.col("_done")).select(*keys, *params, *carried)
-        if n_active <= BROADCAST_MAX_ROWS:
-            active = F.broadcast(active)
-        reduced = data.join(active, keys, "inner").groupBy(*keys).agg(*sums)
-        joined = state.join(reduced, keys, "left")
-        x = [F.col(p) for p in params]
-        bx = [F.col(b) for b in best]
-        obj = objective(*x)
-        worse = (F.col("_best_obj").isNotNull()
-                 & (obj > F.col("_best_obj") + F.lit(1e-13) * F.abs(F.col("_best_obj"))))
-        half = [(a + b) / 2 for a, b in zip(x, bx)]
-        half_close = _l1_distance(half, bx) < tol
-        nxt = step(*x)
-        finite = _is_finite(nxt[0])
-        for c in nxt[1:]:
-            finite = finite & _is_finite(c)
-        live = ~F.col("_done") & F.col("loss").isNotNull()
-        stepped = joined.select(*keys, *params, *carried, "_best_obj", *best, "_done", "loss",
-                                *[c.alias(n) for c, n in zip(nxt, new)], worse.alias("_worse"),
-                                *[h.alias("_half_" + p) for h, p in zip(half, params)],
-                                half_close.alias("_half_close"), F.coalesce(finite, F.lit(False)).alias("_finite"),
-                                obj.alias("_obj"))
-        w = F.col("_worse")
-        upd = []
-        for p, b, n in zip(params, best, new):
-            upd.append(F.when(~live, F.col(p))
-                       .when(w, F.when(F.col("_half_close"), F.col(b)).otherwise(F.col("_half_" + p)))
-                       .when(~F.col("_finite"), F.col(p))
-                       .otherwise(F.col(n)).alias(p))
-        for p, b in zip(params, best):
-            upd.append(F.when(live & ~w, F.col(p)).otherwise(F.col(b)).alias(b))
-        upd.append(F.when(live & ~w, F.col("_obj")).otherwise(F.col("_best_obj")).alias("_best_obj"))
-        moved_less = _l1_distance([F.col(n) for n in new], [F.col(p) for p in params]) < tol
-        upd.append(F.when(~live, F.col("_done"))
-                   .when(w, F.col("_half_close"))
-                   .when(~F.col("_finite"), F.lit(True))
-                   .otherwise(moved_less).alias("_done"))
-        previous = state
-        state = (stepped.select(*keys, *carried, *upd)
-                 .select(*keys, *params, *carried, "_best_obj", *best, "_done"))
-        if (i + 1) % LINEAGE_CUT_STEPS == 0:
-            state = workspace.checkpoint(state)
-        else:
-            state = state.persist(StorageLevel.MEMORY_AND_DISK)
-        n_active = state.filter(~F.col("_done")).count()
-        previous.unpersist()
-    if n_active:
-        raise RuntimeError(f"{n_active} models have not converged after {cfg.max_newton_steps} Newton steps")
-    return state.select(*keys, *params)
-
-
-def _soft_threshold(u, t: float):
-    return F.signum(u) * F.greatest(F.abs(u) - F.lit(t), F.lit(0.0))
-
 
-def _train_rows(rows: DataFrame, groups: list[str], n_folds: int) -> DataFrame:
-    """Each row once per model that trains on it (every fold but its own)."""
-    return (rows.select(*groups, FOLD, "z", "label")
-            .withColumn(MODEL_FOLD, F.explode(F.array(*[F.lit(k) for k in range(n_folds)])))
-            .filter(F.col(MODEL_FOLD) != F.col(FOLD)))
-
-
-def fit(rows: DataFrame, groups: list[str], cfg: BacktestConfig = DEFAULT) -> DataFrame:
-    """Elastic-net logistic fit per group and held-out fold: ``groups..., fold, coef, intercept``.
-
-    ``rows`` carries ``groups``, ``fold``, ``z`` and ``label``. A group-fold whose
-    training rows hold fewer than ``min_class_rows`` of either class gets no model.
-    Each Newton step solves the intercept exactly and takes a proximal step on the
-    coefficient (soft-thresholding by the L1 penalty), both from the 2x2 Hessian.
+    def __init__(self, width: int, cfg: BacktestConfig, l1: float = 0.0, l2: float = 0.0) -> None:
+        self.point, self.best, self.lowest, self.done, self.steps = np.zeros(width + 1), None, np.inf, False, 0
+        self.l1, self.l2 = np.r_[0, np.full(width, l1)], np.r_[0, np.full(width, l2)]
+        self.tolerance, self.most = cfg.newton_tolerance, cfg.max_newton_steps
+
+    def take(self, sums: np.ndarray) -> None:
+        n = len(self.point)
+        slope, bend = sums[1:n + 1], sums[n + 1:].reshape(n, n)
+        objective = sums[0] + self.l1 @ np.abs(self.point) + self.l2 @ self.point ** 2
+        if objective > self.lowest + 1e-12 * abs(self.lowest):
+            after = (self.point + self.best) / 2
+        else:
+            self.best, self.lowest = self.point, objective
+            after = self._minimum(slope, bend)
+        moved = np.abs(after - self.best).max()
+        self.steps += 1
+        self.done = moved <= self.tolerance * (1 + np.abs(self.best).max())
+        if not self.done and self.steps >= self.most:
+            raise RuntimeError(f"a gate model has not converged after {self.most} Newton steps")
+        self.point = after
+
+    def _minimum(self, slope: np.ndarray, bend: np.ndarray) -> np.ndarray:
+        """Minimum of ``slope * d + d * bend * d / 2`` plus the penalties of the new point."""
+        at = self.point.copy()
+        curve = np.maximum(bend.diagonal() + 2 * self.l2, 1e-300)
+        for _ in range(10_000):
+            before = at.copy()
+            for j in range(len(at)):
+                rest = slope[j] + bend[j] @ (at - self.point) - bend[j, j] * at[j]
+                at[j] = -np.sign(rest) * max(abs(rest) - self.l1[j], 0) / curve[j]
+            if np.abs(at - before).max() <= 1e-15 * (1 + np.abs(at).max()):
+                break
+        return at
+
+
+def _ones(*columns: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(columns[0])), *columns])
+
+
+def _soft_targets(label: np.ndarray, n1: float, n0: float) -> np.ndarray:
+    return np.where(label == 1, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
+
+
+def _scaled_back(point: np.ndarray, centre: float, spread: float) -> tuple[float, float]:
+    """``cal_a`` and ``cal_b`` for plain margins, from a fit on centred and scaled ones."""
+    slope = point[1] / spread if len(point) > 1 else 0.0
+    return slope, point[0] - slope * centre
+
+
+def _fit_group(x: np.ndarray, label: np.ndarray, fold: np.ndarray, cfg: BacktestConfig) -> list[tuple]:
+    """Fold, coefficients, intercept and calibration of each model of one group."""
+    out = []
+    for f in range(cfg.n_folds):
+        held, train = fold == f, fold != f
+        n1 = label[train].sum()
+        if min(n1, train.sum() - n1) < cfg.min_class_rows:
+            continue
+        model = Newton(x.shape[1] - 1, cfg, cfg.l1_penalty, cfg.l2_penalty)
+        rows, marks = x[train], label[train]
+        while not model.done:
+            model.take(_sums(rows, marks, model.point))
+        margin, marks = x[held] @ model.point, label[held]
+        centre, spread = (margin.mean(), margin.std()) if held.any() else (0.0, 0.0)
+        flat = not model.point[1:].any() or spread <= 1e-14 * abs(centre)
+        sigmoid = Newton(0 if flat else 1, cfg)
+        rows = _ones(margin)[:, :1] if flat else _ones((margin - centre) / spread)
+        targets = _soft_targets(marks, marks.sum(), len(marks) - marks.sum())
+        while held.any() and not sigmoid.done:
+            sigmoid.take(_sums(rows, targets, sigmoid.point))
+        scale = _scaled_back(sigmoid.point, centre, spread) if held.any() else (None, None)
+        out.append((f, *model.point[1:], model.point[0], *scale))
+    return out
+
+
+def _over_cluster(rows: DataFrame, groups: list[str], features: list[str], problems: dict[tuple, list], prepare, width: int) -> dict[tuple, np.ndarray]:
+    """Sums of each problem ``(group, fold)`` over all rows of large groups, from one Spark job.
+
+    ``prepare(x, label, fold, f, about)`` gives what one task adds for a fold, where ``about`` is what
+    ``problems`` holds for it. The driver receives one row of ``width`` numbers for each problem.
     """
-    keys = groups + [MODEL_FOLD]
-    data = workspace.checkpoint(_train_rows(rows, groups, cfg.n_folds))
-    k = cfg.min_class_rows
-    start = (data.groupBy(*keys).agg(F.sum("label").alias("n1"), F.count(F.lit(1)).alias("n"))
-             .filter((F.col("n1") >= k) & (F.col("n") - F.col("n1") >= k))
-             .select(*keys, F.lit(0.0).alias("w"), F.lit(0.0).alias("b")))
-    l1, l2 = cfg.l1_penalty, cfg.l2_penalty
-    m = F.col("b") + F.col("w") * F.col("z")
-    p = _sigmoid(m)
-    v = p * (1 - p)
-    y = F.col("label").cast("double")
-    z = F.col("z")
-    sums = [F.sum(_softplus(m) - y * m).alias("loss"),
-            F.sum(p - y).alias("g0"), F.sum((p - y) * z).alias("g1"),
-            F.sum(v).alias("h0"), F.sum(v * z).alias("h1"), F.sum(v * z * z).alias("h2")]
-
-    def objective(w, b):
-        return F.col("loss") + F.lit(l1) * F.abs(w) + F.lit(l2) * w * w
-
-    def step(w, b):
-        h0 = F.greatest(F.col("h0"), F.lit(1e-300))
-        h1 = F.col("h1")
-        h = F.col("h2") - h1 * h1 / h0
-        u = h * w - (F.col("g1") - h1 * F.col("g0") / h0)
-        w_new = _soft_threshold(u, l1) / (h + F.lit(2 * l2))
-        return [w_new, b - (F.col("g0") + h1 * (w_new - w)) / h0]
-
-    out = _newton(start, data, keys, ["w", "b"], sums, objective, step, cfg)
-    return out.select(*groups, F.col(MODEL_FOLD).alias(FOLD), F.col("w").alias("coef"),
-                      F.col("b").alias("intercept"))
-
-
-def calibrate(rows: DataFrame, models: DataFrame, groups: list[str], cfg: BacktestConfig = DEFAULT) -> DataFrame:
-    """Platt sigmoid per model on its held-out fold: ``groups..., fold, cal_a, cal_b``.
-
-    Minimises the cross-entropy of the soft targets against
-    ``1 / (1 + exp(-(cal_a * margin + cal_b)))``; when the model's coefficient is 0 the
-    margins are constant, so ``cal_a = 0`` and only ``cal_b`` is fitted.
+    numbers = {key: i for i, key in enumerate(problems)}
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = {}
+        for batch in batches:
+            for group, part in batch.groupby(groups):
+                x, label, fold = _ones(*[part[c].to_numpy() for c in features]), part["label"].to_numpy(), part[FOLD].to_numpy()
+                for f, about in ((key[1], about) for key, about in problems.items() if key[0] == group):
+                    total[group, f] = total.get((group, f), 0) + prepare(x, label, fold, f, about)
+        for key, sums in total.items():
+            yield pd.DataFrame({"problem": numbers[key], "place": range(len(sums)), "total": sums})
+
+    found = rows.mapInPandas(add, "problem int, place int, total double").groupBy("problem", "place").agg(F.sum("total").alias("total"))
+    out = np.zeros((len(problems), width))
+    for row in found.toLocalIterator():
+        out[row["problem"], row["place"]] = row["total"]
+    return dict(zip(problems, out))
+
+
+def _fit_large(rows: DataFrame, groups: list[str], large: list[tuple], features: list[str], cfg: BacktestConfig) -> list[tuple]:
+    """The models of groups that are too large for one task; see ``_fit_group`` for the steps."""
+    d = len(features)
+    every = {(group, f): None for group in large for f in range(cfg.n_folds)}
+
+    def train(on, problems):
+        """Take all problems to their optimum, one Spark job for each common step."""
+        while active := {key: about for key, about in problems.items() if not about[0].done}:
+            n = len(next(iter(active.values()))[0].point)
+            for key, sums in _over_cluster(rows, groups, features, active, on, 1 + n + n * n).items():
+                active[key][0].take(sums)
+
+    counts = _over_cluster(rows, groups, features, every, lambda x, label, fold, f, _: np.array(
+        [label[fold != f].sum(), (fold != f).sum(), label[fold == f].sum(), (fold == f).sum()], float), 4)
+    kept = {key: (Newton(d, cfg, cfg.l1_penalty, cfg.l2_penalty),) for key, (n1, n, _, _) in counts.items() if min(n1, n - n1) >= cfg.min_class_rows}
+    train(lambda x, label, fold, f, about: _sums(x[fold != f], label[fold != f], about[0].point), kept)
+    middle = {key: about[0].point for key, about in kept.items() if counts[key][3]}
+    first = _over_cluster(rows, groups, features, middle, lambda x, label, fold, f, point: np.array([(x[fold == f] @ point).sum()]), 1)
+    middle = {key: (point, first[key][0] / counts[key][3]) for key, point in middle.items()}
+    second = _over_cluster(rows, groups, features, middle, lambda x, label, fold, f, about: np.array([((x[fold == f] @ about[0] - about[1]) ** 2).sum()]), 1)
+    scaled = {key: (point, centre, (second[key][0] / counts[key][3]) ** 0.5) for key, (point, centre) in middle.items()}
+    flat = {key for key, (point, centre, spread) in scaled.items() if not point[1:].any() or spread <= 1e-14 * abs(centre)}
+
+    def held_out(x, label, fold, f, about):
+        sigmoid, point, centre, spread, n1, n0 = about
+        margin = x[fold == f] @ point
+        part = _ones((margin - centre) / spread) if len(sigmoid.point) > 1 else _ones(margin)[:, :1]
+        return _sums(part, _soft_targets(label[fold == f], n1, n0), sigmoid.point)
+
+    sigmoids = {key: (Newton(0 if key in flat else 1, cfg), *about, counts[key][2], counts[key][3] - counts[key][2]) for key, about in scaled.items()}
+    for which in (flat, sigmoids.keys() - flat):
+        train(held_out, {key: sigmoids[key] for key in sigmoids if key in which})
+    out = []
+    for (group, f), (model,) in kept.items():
+        scale = _scaled_back(sigmoids[group, f][0].point, *scaled[group, f][1:]) if (group, f) in scaled else (None, None)
+        out.append((*group, f, *model.point[1:].tolist(), float(model.point[0]), *(None if x is None else float(x) for x in scale)))
+    return out
+
+
+def fit(rows: DataFrame, groups: list[str], cfg: BacktestConfig = DEFAULT, features: Mapping[str, str] = SCORE_ONLY,
+        rows_in_one_task: int = ROWS_IN_ONE_TASK) -> DataFrame:
+    """One calibrated model per group and held-out fold: ``groups..., fold``, the coefficients,
+    ``intercept``, ``cal_a`` and ``cal_b``.
+
+    ``rows`` carries ``groups``, ``fold``, ``label`` and the standardized ``features``, which name their
+    coefficients; pass a stored table, as it is read more than once. A group-fold whose training rows
+    hold fewer than ``min_class_rows`` of either class gets no model. The calibration is NULL where
+    a fold holds no rows, and ``cal_a`` is 0 where all margins are equal.
     """
-    keys = groups + [FOLD]
-    held = (rows.select(*groups, FOLD, "z", "label")
-            .join(models.select(*keys, "coef", "intercept"), keys, "inner")
-            .withColumn("_m", F.col("intercept") + F.col("coef") * F.col("z"))
-            .select(*keys, "_m", "label"))
-    held = workspace.checkpoint(held)
-    n1 = F.col("n1")
-    n0 = F.col("n") - F.col("n1")
-    start = (held.groupBy(*keys).agg(F.sum("label").alias("n1"), F.count(F.lit(1)).alias("n"))
-             .join(models.select(*keys, "coef"), keys, "inner")
-             .select(*keys, F.lit(0.0).alias("a"), F.log((n1 + 1) / (n0 + 1)).alias("c"),
-                     ((n1 + 1) / (n1 + 2)).alias("t1"), (F.lit(1.0) / (n0 + 2)).alias("t0"),
-                     (F.col("coef") == 0).alias("flat")))
-    s_ = F.col("a") * F.col("_m") + F.col("c")
-    p = _sigmoid(s_)
-    v = p * (1 - p)
-    t = F.when(F.col("label") == 1, F.col("t1")).otherwise(F.col("t0"))
-    mm = F.col("_m")
-    sums = [F.sum(_softplus(s_) - t * s_).alias("loss"),
-            F.sum((p - t) * mm).alias("ga"), F.sum(p - t).alias("gc"),
-            F.sum(v * mm * mm).alias("haa"), F.sum(v * mm).alias("hac"), F.sum(v).alias("hcc")]
-
-    def objective(a, c):
-        return F.col("loss")
-
-    def step(a, c):
-        hcc = F.greatest(F.col("hcc"), F.lit(1e-300))
-        haa, hac, ga, gc = F.col("haa"), F.col("hac"), F.col("ga"), F.col("gc")
-        det = haa * hcc - hac * hac
-        singular = F.col("flat") | (det <= F.lit(1e-14) * F.greatest(haa * hcc, F.lit(1e-300)))
-        da = -F.try_divide(hcc * ga - hac * gc, det)
-        dc = -F.try_divide(haa * gc - hac * ga, det)
-        a_new = F.when(singular, F.when(F.col("flat"), F.lit(0.0)).otherwise(a)).otherwise(a + da)
-        c_new = F.when(singular, c - gc / hcc).otherwise(c + dc)
-        return [a_new, c_new]
-
-    out = _newton(start, held, keys, ["a", "c"], sums, objective, step, cfg, carried=["t1", "t0", "flat"])
-    return out.select(*keys, F.col("a").alias("cal_a"), F.col("c").alias("cal_b"))
-
-
-def predict(rows: DataFrame, models: DataFrame, calibration: DataFrame, groups: list[str],
-            cfg: BacktestConfig = DEFAULT) -> DataFrame:
+    x = list(features)
+    rows = rows.select(*groups, FOLD, "label", *x)
+    numbers = ", ".join(f"{name} double" for name in [*features.values(), "intercept", "cal_a", "cal_b"])
+    schema = ", ".join([*(f"{g} {rows.schema[g].dataType.simpleString()}" for g in groups), f"{FOLD} int", numbers])
+
+    def fit_all(part: pd.DataFrame) -> pd.DataFrame:
+        group = part[groups].iloc[0].tolist()
+        found = _fit_group(_ones(*[part[c].to_numpy() for c in x]), part["label"].to_numpy(), part[FOLD].to_numpy(), cfg)
+        return pd.DataFrame([(*group, *model) for model in found], columns=[*groups, FOLD, *features.values(), "intercept", "cal_a", "cal_b"])
+
+    # At most one large group for each ``rows_in_one_task`` rows.
+    large = rows.groupBy(*groups).count().filter(F.col("count") > rows_in_one_task).select(*groups)
+    keys = [tuple(row) for row in large.collect()]
+    if not keys:
+        return rows.groupBy(*groups).applyInPandas(fit_all, schema)
+    large = rows.sparkSession.createDataFrame(keys, large.schema)
+    whole = _fit_large(rows.join(F.broadcast(large), groups, "left_semi"), groups, keys, x, cfg)
+    small = rows.join(F.broadcast(large), groups, "left_anti").groupBy(*groups).applyInPandas(fit_all, schema)
+    return small.unionByName(rows.sparkSession.createDataFrame(whole, schema))
+
+
+def margin(model, features: Mapping[str, str] = SCORE_ONLY):
+    """Log-odds of a row from a struct with the coefficients and the intercept."""
+    return sum((model[coef] * F.col(x) for x, coef in features.items()), model["intercept"])
+
+
+def predict(rows: DataFrame, models: DataFrame, groups: list[str], cfg: BacktestConfig = DEFAULT,
+            features: Mapping[str, str] = SCORE_ONLY) -> DataFrame:
     """Mean calibrated probability over a group's fold models; NULL unless all folds have one.
 
     The fold models of a group are gathered into one small array (``n_folds``
     entries) and joined to the rows by group, so scoring is a projection.
     """
-    keys = groups + [FOLD]
-    both = models.join(calibration, keys, "inner")
-    packed = both.groupBy(*groups).agg(
-        F.collect_list(F.struct("coef", "intercept", "cal_a", "cal_b")).alias("_models"))
-    def one(acc, mdl):
-        margin = mdl["intercept"] + mdl["coef"] * F.col("z")
-        return acc + F.lit(1.0) / (F.lit(1.0) + F.exp(-(mdl["cal_a"] * margin + mdl["cal_b"])))
-    prob = F.when(F.size("_models") == cfg.n_folds,
-                  F.aggregate("_models", F.lit(0.0), one) / F.lit(float(cfg.n_folds)))
+    packed = models.filter(F.col("cal_b").isNotNull()).groupBy(*groups).agg(
+        F.collect_list(F.struct(*features.values(), "intercept", "cal_a", "cal_b")).alias("_models"))
+    one = lambda total, m: total + F.lit(1.0) / (F.lit(1.0) + F.exp(-(m["cal_a"] * margin(m, features) + m["cal_b"])))
+    prob = F.when(F.size("_models") == cfg.n_folds, F.aggregate("_models", F.lit(0.0), one) / F.lit(float(cfg.n_folds)))
     return rows.join(packed, groups, "left").withColumn("prob", prob).drop("_models")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater import workspace
 from tidewater.config import DEFAULT, BacktestConfig
 from tidewater.functions.columns import BOOK, BOOK_DATE, DATE, KEY
-from tidewater.operators import allocation, events, panel, performance, segments, signals, windows
+from tidewater.operators import allocation, events, gate, panel, performance, segments, signals, windows
 from tidewater.operators.gate import FOLD
 from tidewater.plans import pipeline as pl
 from tidewater.plans.pipeline import Pipeline
@@ -282,23 +282,34 @@ def prob_to_multiplier(spark: SparkSession, root: str) -> DataFrame:
 # ---- gate -----------------------------------------------------------------
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    from tidewater.operators import gate
     return gate.standardize(Pipeline(spark, root).training, [BOOK]).select(*KEY, "z")
 
 
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
-    from tidewater.operators import gate
     p = Pipeline(spark, root)
     return gate.stratified_folds(p.training, [BOOK], p.cfg.n_folds).select(*KEY, "label", FOLD)
 
 
 def gate_fit(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
-    return workspace.write_table(p.gate_models, "gate_models")
+    """Coefficient and intercept per book and fold, written as the fitted model table."""
+    models = Pipeline(spark, root).gate_models.select(BOOK, FOLD, "coef", "intercept")
+    return workspace.write_table(models, "gate_models")
 
 
 def gate_calibrate(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).gate_calibration
+    return Pipeline(spark, root).gate_models.select(BOOK, FOLD, "cal_a", "cal_b")
+
+
+def gate_model_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored gate of all known labels, with its scaler and calibration.
+
+    Models are fitted only if those of the same training rows and settings aren't stored yet.
+    Today's recommendation is made from the stored table and written beside it.
+    """
+    p = Pipeline(spark, root)
+    models = pl.recommendation_models(p)
+    workspace.write_table(pl.latest_recommendation(p, models), "recommendation")
+    return models
 
 
 def gate_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +330,7 @@ def _backtest(p: Pipeline, write: bool = True) -> DataFrame:
     if write:
         workspace.write_table(allocation.risk_flags(constrained, p.cfg), "backtest_risk_flags")
         workspace.write_table(p.gated_signal.select(*KEY, "mult", "signal"), "backtest_gated_signal")
-        workspace.write_table(p.model_table, "backtest_models")
+        workspace.write_table(p.gate_models, "backtest_models")
         weights = workspace.write_table(weights, "backtest_weights")
     return weights
 
@@ -347,7 +358,9 @@ def performance_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_recommendation(spark: SparkSession, root: str) -> DataFrame:
-    return pl.latest_recommendation(Pipeline(spark, root))
+    """Today's recommended weights per book; the gate is refitted only when its training rows changed."""
+    p = Pipeline(spark, root)
+    return pl.latest_recommendation(p, pl.recommendation_models(p))
 
 
 def walk_forward(spark: SparkSession, root: str) -> DataFrame:

@@ -24,12 +24,14 @@ from tidewater.config import DEFAULT, BacktestConfig
 from tidewater.functions.columns import BOOK, BOOK_DATE, DATE, KEY, PAIR, book_window
 from tidewater.operators import allocation, gate, panel, performance, signals, windows
 from tidewater.operators.roles import asset_roles
+from tidewater.operators.segments import stitch_segments
 from tidewater.sources import curve, marks
 from tidewater.sources.schemas import read_table
 
 SEGMENTS_AT_ONCE = 4
-SEGMENT_MODELS = ("segment_id int, book_id bigint, fold int, coef double, intercept double, cal_a double, cal_b double, "
-                  "score_mean double, score_deviation double")
+# A stored gate: all that scoring needs, a row per book and fold.
+MODEL_COLUMNS = ["book_id", "fold", "score_mean", "score_std", "coef", "intercept", "cal_a", "cal_b"]
+MODELS = "book_id bigint, fold int, " + ", ".join(f"{c} double" for c in MODEL_COLUMNS[2:])
 
 REQUIRED = {
     "marks": ["book_id", "instrument_id", "trade_date", "adj_close", "received_at"],
@@ -154,24 +156,17 @@ class Pipeline:
 
     @cached_property
     def gate_models(self) -> DataFrame:
+        """Coefficients and calibration per book and fold."""
         return workspace.checkpoint(gate.fit(self.gate_rows, [BOOK], self.cfg))
 
-    @cached_property
-    def gate_calibration(self) -> DataFrame:
-        return workspace.checkpoint(gate.calibrate(self.gate_rows, self.gate_models, [BOOK], self.cfg))
-
     @cached_property
     def gate_probability(self) -> DataFrame:
-        return gate.predict(self.gate_rows, self.gate_models, self.gate_calibration, [BOOK], self.cfg)
+        return gate.predict(self.gate_rows, self.gate_models, [BOOK], self.cfg)
 
     @cached_property
     def gated_signal(self) -> DataFrame:
         return gated(self.gate_probability, self.cfg)
 
-    @cached_property
-    def model_table(self) -> DataFrame:
-        return self.gate_models.join(self.gate_calibration, [BOOK, gate.FOLD], "left")
-
     # ---- weights ---------------------------------------------------------
     def weights_from(self, signal: DataFrame) -> DataFrame:
         """Overlay, regime override and constraints for a given signal; keeps step flags."""
@@ -205,24 +200,50 @@ def rows_with_known_label(train: DataFrame, grid: DataFrame, horizon: int) -> Da
     return train.join(ends, BOOK_DATE, "inner")
 
 
-def latest_recommendation(p: Pipeline) -> DataFrame:
-    """Today's weights per book from a gate trained on every label known so far.
+def stored_models(train: DataFrame, cfg: BacktestConfig, table: str) -> DataFrame:
+    """The gate of ``train`` with its scaler, a row per book and fold; fitted only if it isn't stored yet.
 
-    Trains on rows whose label end lies on the grid; scores the blended-score rows of
-    the book's latest score date whose momentum clears the hurdle; then overlay,
-    regime override and constraints on that date only, rounded half-even to 4 places.
+    The models lie under a digest of the training rows and the settings, so changed data or settings
+    get new models, and a fit that was cut off is done again.
+    """
+    spark = train.sparkSession
+    rows = train.select(*KEY, "asset_ord", "score", "label")
+    contents = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    digest = hashlib.sha256(repr((cfg, *contents)).encode()).hexdigest()[:16]
+    path = workspace.table_path(spark, f"{table}/{digest}")
+    if workspace.read_if_exists(spark, f"{path}/finished") is None:
+        stats = workspace.checkpoint(gate.scaler(rows, [BOOK]))
+        folds = workspace.checkpoint(gate.stratified_folds(gate.apply_scaler(rows, stats, [BOOK]), [BOOK], cfg.n_folds))
+        scales = stats.select(BOOK, F.col("_mu").alias("score_mean"), F.col("_sd").alias("score_std"))
+        gate.fit(folds, [BOOK], cfg).join(scales, BOOK).select(*MODEL_COLUMNS).write.mode("overwrite").parquet(f"{path}/models")
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/finished")
+    return spark.read.schema(MODELS).parquet(f"{path}/models")
+
+
+def score_with(models: DataFrame, rows: DataFrame, groups: list[str], cfg: BacktestConfig) -> DataFrame:
+    """``rows`` with ``prob`` from stored models, which bring the scaler they were fitted with."""
+    stats = models.select(*groups, F.col("score_mean").alias("_mu"), F.col("score_std").alias("_sd")).distinct()
+    return gate.predict(gate.apply_scaler(rows, stats, groups), models, groups, cfg)
+
+
+def recommendation_models(p: Pipeline, table: str = "gate_models_known") -> DataFrame:
+    """The stored gate that has learned from every label known so far."""
+    known = rows_with_known_label(p.training, p.grid, p.cfg.horizon).filter(F.col("label_end").isNotNull())
+    return stored_models(workspace.checkpoint(known), p.cfg, table)
+
+
+def latest_recommendation(p: Pipeline, models: DataFrame) -> DataFrame:
+    """Today's weights per book, scored by ``models`` without fitting anything.
+
+    Scores the blended-score rows of the book's latest score date whose momentum clears the
+    hurdle; then overlay, regime override and constraints on that date only, rounded half-even to
+    4 places.
     """
     cfg = p.cfg
-    known = rows_with_known_label(p.training, p.grid, cfg.horizon).filter(F.col("label_end").isNotNull())
-    stats = gate.scaler(known, [BOOK])
-    rows = workspace.checkpoint(gate.stratified_folds(gate.apply_scaler(known, stats, [BOOK]), [BOOK], cfg.n_folds))
-    models = workspace.checkpoint(gate.fit(rows, [BOOK], cfg))
-    calib = gate.calibrate(rows, models, [BOOK], cfg)
     last = p.score.groupBy(BOOK).agg(F.max(DATE).alias(DATE))
     today = (p.score.join(last, BOOK_DATE, "left_semi")
              .filter(F.col("mom").isNotNull() & (F.abs("mom") > cfg.hurdle) & F.col("score").isNotNull()))
-    scored = gate.predict(gate.apply_scaler(today, stats, [BOOK]), models, calib, [BOOK], cfg)
-    signal = gated(scored, cfg).select(*KEY, "signal")
+    signal = gated(score_with(models, today, [BOOK], cfg), cfg).select(*KEY, "signal")
     base = p.base_weights.join(last, BOOK_DATE, "left_semi")
     overlay = allocation.gate_overlay(base, signal, cfg)
     regime = allocation.regime_override(overlay, p.regime, p.book_assets)
@@ -230,30 +251,6 @@ def latest_recommendation(p: Pipeline) -> DataFrame:
     return final.select(*KEY, F.bround("weight", 4).alias("weight"))
 
 
-def segment_models(train: DataFrame, segment_id: int, cfg: BacktestConfig, table: str) -> DataFrame:
-    """One segment's gate: a row per book and fold with its coefficients, calibration and scaler.
-
-    The models are stored under a digest of the training rows and the settings. They are read
-    back only when both are unchanged and the earlier run finished writing them.
-    """
-    spark = train.sparkSession
-    rows = train.select(*KEY, "asset_ord", "score", "label")
-    contents = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rows.columns))).first()
-    digest = hashlib.sha256(repr((cfg, *contents)).encode()).hexdigest()[:16]
-    path = workspace.table_path(spark, f"{table}/{segment_id}/{digest}")
-    if workspace.read_if_exists(spark, f"{path}/finished") is None:
-        stats = workspace.checkpoint(gate.scaler(rows, [BOOK]))
-        folds = workspace.checkpoint(gate.stratified_folds(gate.apply_scaler(rows, stats, [BOOK]), [BOOK], cfg.n_folds))
-        models = workspace.checkpoint(gate.fit(folds, [BOOK], cfg))
-        calibration = gate.calibrate(folds, models, [BOOK], cfg)
-        (models.join(calibration, [BOOK, gate.FOLD], "left").join(stats, BOOK)
-         .select(F.lit(segment_id).alias("segment_id"), BOOK, gate.FOLD, "coef", "intercept", "cal_a", "cal_b",
-                 F.col("_mu").alias("score_mean"), F.col("_sd").alias("score_deviation"))
-         .write.mode("overwrite").parquet(f"{path}/models"))
-        spark.range(1).write.mode("overwrite").parquet(f"{path}/finished")
-    return spark.read.schema(SEGMENT_MODELS).parquet(f"{path}/models")
-
-
 def fit_segments(labelled: DataFrame, schedule: DataFrame, cfg: BacktestConfig, table: str) -> DataFrame:
     """Models of all segments, each trained on the rows whose ``label_end`` is on or before its start.
 
@@ -261,42 +258,43 @@ def fit_segments(labelled: DataFrame, schedule: DataFrame, cfg: BacktestConfig,
     segments are fitted at the same time, as each fit is a chain of short jobs.
     """
     def models(segment) -> DataFrame:
-        return segment_models(labelled.filter(F.col("label_end") <= F.lit(segment["seg_start"])), segment["segment_id"], cfg, table)
+        known = labelled.filter(F.col("label_end") <= F.lit(segment["seg_start"]))
+        return stored_models(known, cfg, f"{table}/{segment['segment_id']}").withColumn("segment_id", F.lit(segment["segment_id"]))
 
     # The schedule has one row per segment.
     with ThreadPoolExecutor(SEGMENTS_AT_ONCE) as pool:
         return reduce(DataFrame.unionByName, pool.map(models, schedule.orderBy("segment_id").collect()))
 
 
-def walk_forward(p: Pipeline, schedule: DataFrame, model_table: str = "walk_forward_models") -> DataFrame:
-    """Out-of-sample walk-forward: one gate per segment and book, stitched weights.
+def score_segments(p: Pipeline, schedule: DataFrame, model_table: str = "walk_forward_models") -> DataFrame:
+    """Training rows inside a segment, scored by the segment's own gate: adds ``segment_id, seg_start, prob``.
 
     For segment ``(seg_start, seg_end]`` the gate trains on rows whose label was known
     by ``seg_start`` (its ``label_end`` on or before it) and scores rows dated inside
     the segment, so no row uses a model that saw its future.
+    """
+    sched = F.broadcast(schedule.select("segment_id", "seg_start", "seg_end"))
+    labelled = workspace.checkpoint(rows_with_known_label(p.training, p.grid, p.cfg.horizon))
+    models = workspace.checkpoint(fit_segments(labelled, schedule, p.cfg, model_table))
+    inside = (p.training
+              .join(sched, (p.training[DATE] > sched["seg_start"]) & (p.training[DATE] <= sched["seg_end"]), "inner")
+              .filter(F.abs("mom") > p.cfg.hurdle))
+    return score_with(models, inside, ["segment_id", BOOK], p.cfg).drop("seg_end")
+
+
+def walk_forward(p: Pipeline, schedule: DataFrame, model_table: str = "walk_forward_models") -> DataFrame:
+    """Out-of-sample walk-forward: one gate per segment and book, stitched weights.
+
     Output: ``book_id, instrument_id, trade_date, segment_id, weight``.
     """
     cfg = p.cfg
-    groups = ["segment_id", BOOK]
-    sched = F.broadcast(schedule.select("segment_id", "seg_start", "seg_end"))
-    labelled = workspace.checkpoint(rows_with_known_label(p.training, p.grid, cfg.horizon))
-    all_models = workspace.checkpoint(fit_segments(labelled, schedule, cfg, model_table))
-    stats = all_models.select(*groups, F.col("score_mean").alias("_mu"), F.col("score_deviation").alias("_sd")).distinct()
-    scoring = (p.training
-               .join(sched, (p.training[DATE] > sched["seg_start"]) & (p.training[DATE] <= sched["seg_end"]), "inner")
-               .filter(F.abs("mom") > cfg.hurdle))
-    scored = gate.predict(gate.apply_scaler(scoring, stats, groups),
-                          all_models.select(*groups, gate.FOLD, "coef", "intercept"),
-                          all_models.select(*groups, gate.FOLD, "cal_a", "cal_b").filter(F.col("cal_a").isNotNull()),
-                          groups, cfg)
-    signal = gated(scored, cfg).select(*KEY, "segment_id", "signal")
+    signal = workspace.checkpoint(gated(score_segments(p, schedule, model_table), cfg).select(*KEY, "segment_id", "signal"))
     seg_dates = signal.select(*BOOK_DATE, "segment_id").distinct()
     base = p.base_weights.join(seg_dates, BOOK_DATE, "inner")
     overlay = _segment_overlay(base, signal, cfg)
     regime = allocation.regime_override(overlay.drop("segment_id"), p.regime, p.book_assets)
     weights = allocation.constrained_weights(regime, p.book_assets, p.roles, cfg)
     tagged = weights.join(seg_dates, BOOK_DATE, "inner")
-    from tidewater.operators.segments import stitch_segments
     return stitch_segments(tagged).select(*KEY, "segment_id", "weight")
 
 
