@@ -17,7 +17,7 @@ from tidewater.functions.columns import (BOOK, BOOK_DATE, DATE, INSTRUMENT, KEY,
                                          bounded_broadcast, keep_groups, ratio, running)
 from tidewater.operators.panel import drop_empty_dates, members
 from tidewater.operators.windows import (forward_returns, log_returns, rolling_sharpe,
-                                         rolling_zscore, sharpe_column)
+                                         rolling_zscore, rolling_zscores, sharpe_column)
 
 NO_SERIES = ""
 
@@ -35,12 +35,9 @@ def momentum_cells(grid: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
     windows (so warm-up values shrink), NULL when all are NULL. ``momentum`` then drops
     the book-dates where every member's momentum is NULL.
     """
-    df = rolling_sharpe(log_returns(grid), cfg.windows)
-    zs = []
-    for w in cfg.windows:
-        name = f"_z{w}"
-        df = rolling_zscore(df, sharpe_column(w), cfg.z_lookback, out=name)
-        zs.append(F.col(name))
+    scores = {sharpe_column(w): f"_z{w}" for w in cfg.windows}
+    df = rolling_zscores(rolling_sharpe(log_returns(grid), cfg.windows), scores, cfg.z_lookback)
+    zs = [F.col(name) for name in scores.values()]
     total = sum((F.coalesce(z, F.lit(0.0)) for z in zs[1:]), F.coalesce(zs[0], F.lit(0.0)))
     mom = F.when(F.coalesce(*zs).isNotNull(), total / F.lit(float(len(zs))))
     return df.select(*KEY, "asset_ord", mom.alias("mom"))

@@ -7,29 +7,65 @@ instruments there are. Frames are row-based and end at the current row (except t
 forward return, which looks ahead). Stacked windows with the same partitioning share
 one exchange and one sort. Standard deviations are sample (n - 1) deviations.
 
-Rolling means and deviations are aggregated over each row's own window, so a value depends on the
-rows in that window alone, whatever the series did before. That costs one update per row and window
-row; differences of running sums would be cheaper, but they lose the small deviations of a quiet
-window after a volatile history.
+Rolling means and deviations depend on the rows of their window alone, whatever the series did
+before, and take constant work per row. Each series is cut into blocks as long as the window, so that
+a window is the end of one block and the beginning of the next. Both parts have running moments,
+which are merged. Differences of running sums would be simpler, but they lose the small
+deviations of a quiet window after a volatile history.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import PAIR, ratio, running, series_window, trailing
+from tidewater.functions.columns import DATE, PAIR, ratio, running, series_window
 
 
-def window_moments(value: str, n: int, partition: list[str] | None = None) -> tuple[Column, Column, Column]:
-    """``(count, mean, sample deviation)`` of the non-NULL values in the last ``n`` rows.
+def _merged(a: Column, b: Column) -> tuple[Column, Column, Column]:
+    """Count, mean and sample deviation of two parts together (Chan, Golub and LeVeque 1979)."""
+    n_a, n_b = (F.coalesce(x["n"], F.lit(0)) for x in (a, b))
+    spread_a, spread_b = (F.coalesce(x["spread"], F.lit(0.0)) for x in (a, b))
+    n, apart = n_a + n_b, F.coalesce(b["mean"] - a["mean"], F.lit(0.0))
+    mean = F.when(n_a == 0, b["mean"]).otherwise(a["mean"] + apart * n_b / n)
+    squares = spread_a * n_a + spread_b * n_b + apart * apart * n_a * n_b / n
+    # Equal values have a deviation of exactly 0, however their means were rounded.
+    value = F.coalesce(a["least"], b["least"])
+    same = (spread_a == 0) & (spread_b == 0) & (value == F.coalesce(b["least"], value))
+    return n, F.when(same, value).otherwise(mean), F.when(n > 1, F.when(same, F.lit(0.0)).otherwise(F.sqrt(squares / (n - 1))))
 
-    The deviation is NULL with fewer than two values and exactly 0 for a constant window.
+
+def _over(value: str, window) -> Column:
+    """Count, mean, variance and smallest of the non-NULL values over a window, as one struct."""
+    return F.struct(F.count(value).over(window).alias("n"), F.avg(value).over(window).alias("mean"),
+                    F.var_pop(value).over(window).alias("spread"), F.min(value).over(window).alias("least"))
+
+
+def with_moments(df: DataFrame, values: list[str], n: int, partition: list[str] | None = None) -> tuple[DataFrame, dict[str, tuple[Column, Column, Column]]]:
+    """``df`` with helper columns, and for each value the ``(count, mean, sample deviation)`` of its last ``n`` rows.
+
+    The deviation is NULL with fewer than two values and exactly 0 for a constant window. Use the
+    columns on the returned DataFrame, then drop those that start with ``_roll``.
     """
-    w = trailing(series_window(*(partition or PAIR)), n)
-    return F.count(value).over(w), F.avg(value).over(w), F.stddev_samp(value).over(w)
+    keys = partition or PAIR
+    series = series_window(*keys)
+    row, block = "_roll_row", "_roll_block"
+    df = df.withColumn(row, F.row_number().over(series) - 1).withColumn(block, F.floor(F.col(row) / n))
+    inside = Window.partitionBy(*keys, block)
+    to_end, from_start = (running(inside.orderBy(order)) for order in (F.col(DATE).desc(), F.col(DATE)))
+    ends = F.struct(*[_over(v, to_end).alias(v) for v in values])
+    starts = F.struct(*[_over(v, from_start).alias(v) for v in values])
+    df = df.withColumn("_roll_end", ends).withColumn("_roll_start", starts)
+    # A whole block needs nothing from the one before it.
+    before = F.when(F.col(row) % n != n - 1, F.lag("_roll_end", n - 1).over(series))
+    df = df.withColumn("_roll_end", before)
+    return df, {v: _merged(F.col("_roll_end")[v], F.col("_roll_start")[v]) for v in values}
+
+
+def without_helpers(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_roll")])
 
 
 def log_returns(grid: DataFrame, value: str = "price", out: str = "log_ret") -> DataFrame:
@@ -52,17 +88,24 @@ def forward_returns(grid: DataFrame, horizon: int = 21, value: str = "price", ou
     return grid.withColumn(out, ratio(F.lead(value, horizon).over(series_window()), F.col(value)) - 1)
 
 
-def rolling_zscore(df: DataFrame, value: str, lookback: int = 252, out: str = "z",
-                   partition: list[str] | None = None) -> DataFrame:
+def rolling_zscores(df: DataFrame, columns: dict[str, str], lookback: int = 252, partition: list[str] | None = None) -> DataFrame:
     """``(x - mean) / std`` over the last ``lookback`` rows, needing ``lookback // 4`` values.
 
-    NULL when the current value is NULL, when too few values are in the window, or
-    when the deviation is zero.
+    ``columns`` maps each value to its z-score's name. NULL when the current value is NULL, when too
+    few values are in the window, or when the deviation is zero.
     """
-    cnt, mean, sd = window_moments(value, lookback, partition)
-    x = F.col(value)
-    z = F.when(x.isNotNull() & (cnt >= lookback // 4), ratio(x - mean, sd))
-    return df.withColumn(out, z)
+    df, moments = with_moments(df, list(columns), lookback, partition)
+    scores = {}
+    for value, out in columns.items():
+        count, mean, deviation = moments[value]
+        scores[out] = F.when(F.col(value).isNotNull() & (count >= lookback // 4), ratio(F.col(value) - mean, deviation))
+    return without_helpers(df.withColumns(scores))
+
+
+def rolling_zscore(df: DataFrame, value: str, lookback: int = 252, out: str = "z",
+                   partition: list[str] | None = None) -> DataFrame:
+    """The rolling z-score of a single value."""
+    return rolling_zscores(df, {value: out}, lookback, partition)
 
 
 def sharpe_column(w: int) -> str:
@@ -72,13 +115,15 @@ def sharpe_column(w: int) -> str:
 def rolling_sharpe(df: DataFrame, windows=(20, 60, 120), value: str = "log_ret") -> DataFrame:
     """Mean over sample deviation of ``value`` on the last ``w`` rows, needing ``max(5, w // 2)`` values."""
     for w in windows:
-        cnt, mean, sd = window_moments(value, w)
-        df = df.withColumn(sharpe_column(w), F.when(cnt >= max(5, w // 2), ratio(mean, sd)))
+        df, moments = with_moments(df, [value], w)
+        count, mean, deviation = moments[value]
+        df = without_helpers(df.withColumn(sharpe_column(w), F.when(count >= max(5, w // 2), ratio(mean, deviation))))
     return df
 
 
 def rolling_volatility(df: DataFrame, lookback: int = 63, annualization: int = 252,
                        value: str = "ret", out: str = "vol") -> DataFrame:
     """Sample deviation of ``value`` over a full window of ``lookback`` non-NULL rows, annualised."""
-    cnt, _, sd = window_moments(value, lookback)
-    return df.withColumn(out, F.when(cnt >= lookback, sd * math.sqrt(annualization)))
+    df, moments = with_moments(df, [value], lookback)
+    count, _, deviation = moments[value]
+    return without_helpers(df.withColumn(out, F.when(count >= lookback, deviation * math.sqrt(annualization))))
