@@ -17,6 +17,7 @@ CASES = {
     "marks_quality_report": (X.MARKS_QUALITY_REPORT_SQL, ["vendor", "trade_date"]),
     "curve_ingest": (X.CURVE_INGEST_SQL, ["obs_date", "series"]),
     "price_scan": (X.PRICE_SCAN_SQL, KEY),
+    "instrument_prices": (X.INSTRUMENT_PRICES_SQL, ["instrument_id", "trade_date"]),
     "panel_densify": (X.PANEL_DENSIFY_SQL, KEY),
     "panel_unpivot": (X.PANEL_UNPIVOT_SQL, KEY),
     "event_blackout_flags": (X.EVENT_BLACKOUT_FLAGS_SQL, ["book_id", "trade_date"]),
@@ -72,7 +73,7 @@ def test_job_matches_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", ["marks_ingest", "marks_quality_report", "curve_ingest", "momentum",
                                   "panel_gaps", "curve_panel", "carry_proxy", "training_set",
                                   "panel_unpivot", "constrained_weights", "strategy_volatility",
-                                  "rebased_equity", "event_blackout_flags"])
+                                  "rebased_equity", "event_blackout_flags", "instrument_prices"])
 def test_odd_tables_match_sql(spark, data_dir, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     root = f"{data_dir}/odd"

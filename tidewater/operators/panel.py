@@ -41,7 +41,23 @@ def price_scan(clean_marks: DataFrame, book_assets: DataFrame, start: str | dt.d
             .select(*KEY, usable_price("adj_close").alias("price")))
 
 
-def _salted_grid(book_dates: DataFrame, mem: DataFrame, rows_per_task: int) -> DataFrame:
+def consensus_prices(prices: DataFrame) -> DataFrame:
+    """One price per instrument and date over all books: ``price`` (the exact median), ``n_books``, ``spread``.
+
+    ``spread`` is the highest price over the lowest, minus 1. Equal prices are counted before the
+    shuffle, so an instrument that most books hold costs as many rows a date as it has distinct prices.
+    """
+    day = [INSTRUMENT, DATE]
+    levels = prices.filter(F.col("price").isNotNull()).groupBy(*day, "price").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = Window.partitionBy(*day)
+    counted = levels.select(*day, "price", F.sum("_n").over(running(ordered.orderBy("price"))).alias("_upto"), F.sum("_n").over(ordered).alias("_all"))
+    middle = lambda place: F.min(F.when(F.col("_upto") >= F.floor(place), F.col("price")))
+    return counted.groupBy(*day).agg(
+        ((middle((F.col("_all") + 1) / 2) + middle(F.col("_all") / 2 + 1)) / 2).alias("price"), F.max("_all").alias("n_books"),
+        (F.max("price") / F.min("price") - 1).alias("spread"))
+
+
+def salted_grid(book_dates: DataFrame, mem: DataFrame, rows_per_task: int) -> DataFrame:
     """Every member of a book crossed with every date of that book, split into even tasks.
 
     The grid of one book is members x dates rows, and one master book may hold a large
@@ -71,7 +87,7 @@ def densify(prices: DataFrame, book_assets: DataFrame, rows_per_task: int = GRID
     """
     mem = members(book_assets).select(BOOK, INSTRUMENT, "asset_ord")
     book_dates = prices.filter(F.col("price").isNotNull()).select(BOOK, DATE).distinct()
-    grid = _salted_grid(book_dates, mem, rows_per_task)
+    grid = salted_grid(book_dates, mem, rows_per_task)
     return grid.join(prices, KEY, "left").select(*KEY, "asset_ord", "price")
 
 

@@ -25,6 +25,12 @@ WHERE trade_date >= DATE '2007-01-01'
   AND (book_id, instrument_id) IN (SELECT book_id, instrument_id FROM book_assets)
 """
 
+INSTRUMENT_PRICES_SQL = f"""
+SELECT instrument_id, trade_date, median(price) AS price, count(*) AS n_books, max(price) / min(price) - 1 AS spread
+FROM ({PRICE_SCAN_SQL}) ps WHERE price IS NOT NULL
+GROUP BY instrument_id, trade_date
+"""
+
 PANEL_DENSIFY_SQL = f"""
 WITH ps AS ({PRICE_SCAN_SQL}),
 mem AS (SELECT DISTINCT book_id, instrument_id, asset_ord FROM book_assets),

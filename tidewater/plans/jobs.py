@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tidewater import workspace
 from tidewater.config import DEFAULT, BacktestConfig
 from tidewater.functions.columns import BOOK, BOOK_DATE, DATE, KEY
-from tidewater.operators import allocation, events, gate, panel, performance, segments, signals, windows
+from tidewater.operators import allocation, events, gate, panel, performance, rebalancing, risk, segments, signals, windows
 from tidewater.operators.gate import FOLD
 from tidewater.plans import pipeline as pl
 from tidewater.plans.pipeline import Pipeline
+from tidewater.plans.point_in_time import known_momentum
 from tidewater.sources import curve, marks, return_files
 from tidewater.sources.export import export_tables
 from tidewater.sources.schemas import read_table
@@ -142,6 +143,11 @@ def panel_align(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- windows --------------------------------------------------------------
 
+def instrument_prices(spark: SparkSession, root: str) -> DataFrame:
+    """One price per instrument and date over all books, and how far their marks lie apart."""
+    return panel.consensus_prices(Pipeline(spark, root).prices)
+
+
 def log_returns(spark: SparkSession, root: str) -> DataFrame:
     return windows.log_returns(Pipeline(spark, root).grid).select(*KEY, "log_ret")
 
@@ -176,6 +182,13 @@ def momentum(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root).momentum.select(*KEY, "mom")
 
 
+def point_in_time_momentum(spark: SparkSession, root: str) -> DataFrame:
+    """Each month-end's momentum as known that day, beside the momentum from all later corrections."""
+    p = Pipeline(spark, root)
+    known = known_momentum(p.raw_marks, p.book_assets, p.cfg)
+    return known.join(p.momentum.select(*KEY, F.col("mom").alias("mom_final")), KEY, "left").select("decision_date", *KEY, "mom_known", "mom_final")
+
+
 def carry_proxy(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root).carry
 
@@ -321,6 +334,18 @@ def gated_signal(spark: SparkSession, root: str) -> DataFrame:
     return workspace.write_table(out, "gated_signal")
 
 
+def realized_vol_feature(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of each training row from a gate on score and volatility; writes the model table."""
+    scored, models = pl.score_and_volatility_gate(Pipeline(spark, root))
+    workspace.write_table(models, "gate_models_score_and_volatility")
+    return scored.select(*KEY, "vol", "prob")
+
+
+def gate_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-sample quality of the gate's probabilities per yearly segment and book."""
+    return pl.gate_validation(Pipeline(spark, root), segments.month_end_schedule(spark, WALK_FORWARD_START, WALK_FORWARD_END, WALK_FORWARD_STEP))
+
+
 # ---- pipelines ------------------------------------------------------------
 
 def _backtest(p: Pipeline, write: bool = True) -> DataFrame:
@@ -452,6 +477,17 @@ def turnover_cost(spark: SparkSession, root: str) -> DataFrame:
     return performance.turnover_cost(p.performance(weights), weights)
 
 
+def turnover_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest weights that are traded only when that turns over more than a tenth of the book."""
+    return rebalancing.rebalance_beyond(_backtest(Pipeline(spark, root), write=False), threshold=0.10)
+
+
+def risk_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each backtest weight in its book's volatility."""
+    p = Pipeline(spark, root)
+    return risk.risk_contributions(_backtest(p, write=False), p.returns, p.cfg)
+
+
 def drawdown_stop(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     return performance.drawdown_stop(p.performance(_backtest(p, write=False)))

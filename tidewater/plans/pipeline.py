@@ -25,6 +25,7 @@ from tidewater.functions.columns import BOOK, BOOK_DATE, DATE, KEY, PAIR, book_w
 from tidewater.operators import allocation, gate, panel, performance, signals, windows
 from tidewater.operators.roles import asset_roles
 from tidewater.operators.segments import stitch_segments
+from tidewater.operators.validation import probability_quality
 from tidewater.sources import curve, marks
 from tidewater.sources.schemas import read_table
 
@@ -183,6 +184,29 @@ class Pipeline:
         return performance.performance_table(self.grid, weights, self.returns, self.roles, self.cfg)
 
 
+# Two gate features, standardized, with the names of their coefficients.
+SCORE_AND_VOL = {"z": "coef_score", "z_vol": "coef_vol"}
+
+
+def score_and_volatility_gate(p: Pipeline) -> tuple[DataFrame, DataFrame]:
+    """A gate on the blended score and the realised volatility: its scored training rows, and its models.
+
+    Rows without a volatility are left out. The models carry the mean and deviation of both features,
+    so they can score other rows.
+    """
+    rows = workspace.checkpoint(p.training.join(p.vol.select(*KEY, "vol").filter("vol IS NOT NULL"), KEY))
+    scales = {"z": "score", "z_vol": "vol"}
+    stats = {z: workspace.checkpoint(gate.scaler(rows, [BOOK], value)) for z, value in scales.items()}
+    for z, value in scales.items():
+        rows = gate.apply_scaler(rows, stats[z], [BOOK], value, z)
+    rows = workspace.checkpoint(gate.stratified_folds(rows, [BOOK], p.cfg.n_folds))
+    models = gate.fit(rows, [BOOK], p.cfg, SCORE_AND_VOL)
+    for z, value in scales.items():
+        models = models.join(stats[z].select(BOOK, F.col("_mu").alias(f"{value}_mean"), F.col("_sd").alias(f"{value}_std")), BOOK)
+    models = workspace.checkpoint(models)
+    return gate.predict(rows, models, [BOOK], p.cfg, SCORE_AND_VOL), models
+
+
 def gated(prob_rows: DataFrame, cfg: BacktestConfig = DEFAULT) -> DataFrame:
     """``mult`` from the probability (1 when unknown) and ``signal = score * mult``."""
     mult = F.coalesce(allocation.prob_to_multiplier(F.col("prob"), cfg), F.lit(1.0))
@@ -298,6 +322,16 @@ def walk_forward(p: Pipeline, schedule: DataFrame, model_table: str = "walk_forw
     return stitch_segments(tagged).select(*KEY, "segment_id", "weight")
 
 
+def gate_validation(p: Pipeline, schedule: DataFrame, model_table: str = "walk_forward_models") -> DataFrame:
+    """How right the walk-forward gates were on dates they had not seen, per segment and book.
+
+    Rows whose forward return isn't known yet have no outcome and are left out.
+    """
+    known = windows.forward_returns(p.grid.select(*KEY, "price"), p.cfg.horizon).filter("fwd_ret IS NOT NULL").select(*KEY)
+    scored = score_segments(p, schedule, model_table).filter("prob IS NOT NULL").join(known, KEY, "left_semi")
+    return probability_quality(workspace.checkpoint(scored.select("seg_start", BOOK, "prob", "label")), ["seg_start", BOOK])
+
+
 def _segment_overlay(base: DataFrame, signal: DataFrame, cfg: BacktestConfig) -> DataFrame:
     """Gate overlay with the segment as part of every key (pairs count within a segment)."""
     keyed = base.withColumn(BOOK, F.col(BOOK))
