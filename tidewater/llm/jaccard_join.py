@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater import workspace
@@ -118,8 +118,11 @@ def _boundary(sets: DataFrame) -> int:
 
 
 def _shared(grams: DataFrame) -> DataFrame:
-    """N-grams of more than one set, with the number of sets as ``df``."""
-    return grams.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
+    """The rows whose n-gram is in more than one set, with the number of sets as ``df``.
+
+    Each n-gram is shuffled once. The most frequent one has no more rows than there are sets.
+    """
+    return grams.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("token"))).filter("df > 1")
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
@@ -167,13 +170,13 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     least = F.expr(f"cast(ceil({percent} * size / 100) as int)")
     common = F.least(F.floor(least / 20) + 2, least)
     grams = lows.select("set", "size", F.explode("low").alias("token"))
-    likely = grams.join(_shared(grams), "token").groupBy("set", "size").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= common)
+    likely = _shared(grams).groupBy("set", "size").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= common)
     wanted = likely.select("set").join(lows, "set").select("row", F.col("set").alias("wanted"))
     texts = docs.select(row, F.col(text).alias("text"))
     wholes = workspace.checkpoint(texts.join(wanted, "row").select(F.col("wanted").alias("set"), _whole_sets(F.col("text"), words).alias("whole")).dropDuplicates(["set"]))
     grams = wholes.select("set", F.size("whole").alias("size"), F.explode("whole").alias("token"))
     sets = workspace.checkpoint(
-        grams.join(_shared(grams), "token").groupBy("set", "size").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("rare"))
+        _shared(grams).groupBy("set", "size").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("rare"))
         .withColumn("least", least).filter(F.size("rare") >= F.col("least"))
         .select("set", "size", F.size("rare").alias("shared"), F.expr("slice(rare, 1, size(rare) - least + 2)").alias("rare")))
 
