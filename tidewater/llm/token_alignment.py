@@ -12,9 +12,11 @@ a distinct link once, so a frequent link takes no more rows than there are runs.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from tokenizers import Tokenizer
 from tidewater import workspace
 from tidewater.llm import texts as tx
 
-RUN_BYTES = 4 << 20
+MEMO_BYTES = 48 << 20
 # The mark that piece models write for a space.
 SPACE_MARK = "▁"
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -75,7 +77,10 @@ class TokenPair:
                         for i, name in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))]
         self.a_size, self.b_size = (np.array([len(x) for x in names]) for names in (self.a_bytes, self.b_bytes))
         self.a_spaced, self.b_spaced = (np.array([x[:1] == b" " for x in names]) for names in (self.a_bytes, self.b_bytes))
-        self.stretches, self.windows = tx.Memo(self._encode, 32 << 20), tx.Memo(self._align, 32 << 20)
+        a_text, b_text = ([str(i) for i in range(len(names))] for names in (self.a_bytes, self.b_bytes))
+        self.words = pa.array([i + end for texts, ends in ((a_text, ",|"), (b_text, ",;")) for end in ends for i in texts], pa.large_binary())
+        self.kinds = [pa.array(names, pa.large_binary()) for names in (self.a_bytes, self.b_bytes)]
+        self.stretches, self.windows = tx.Memo(self._encode, MEMO_BYTES), tx.Memo(self._align, MEMO_BYTES)
 
     def _encode(self, stretches: list[bytes]) -> list[bytes]:
         """For each stretch, which starts with a space: numbers of A and B tokens, then the ids of both.
@@ -83,38 +88,49 @@ class TokenPair:
         Where the bytes of either kind differ from the stretch, both numbers are 0.
         """
         texts = [s.decode() for s in stretches]
-        out = []
+        a = [self.a.encode(text, add_special_tokens=False).ids for text in texts]
         # The piece model adds the first space itself.
-        for stretch, text, b in zip(stretches, texts, self.b.encode([t[1:] for t in texts], num_threads=1)):
-            a = self.a.encode(text, add_special_tokens=False).ids
-            same = b"".join([self.a_bytes[i] for i in a]) == stretch == b"".join([self.b_bytes[i] for i in b])
-            out.append(np.array([len(a), len(b), *a, *b] if same else [0, 0], "<u4").tobytes())
-        return out
+        b = self.b.encode([text[1:] for text in texts], num_threads=1)
+        same = np.ones(len(texts), bool)
+        given = tx.as_bytes(pa.array(stretches, pa.large_binary()))
+        for found, names in zip((a, b), self.kinds):
+            bounds = np.r_[0, np.cumsum([len(ids) for ids in found])]
+            made = tx.as_bytes(names.take(pa.array(np.fromiter(chain.from_iterable(found), np.int64, bounds[-1]))))
+            starts, sizes = made.bounds[bounds[:-1]], np.diff(made.bounds[bounds])
+            same &= sizes == np.diff(given.bounds)
+            which = np.flatnonzero(same)
+            differ = made.data[_ranges(starts[which], sizes[which])] != given.data[_ranges(given.bounds[:-1][which], sizes[which])]
+            same[np.repeat(which, sizes[which])[differ]] = False
+        return [array("I", [len(x), len(y), *x, *y] if ok else [0, 0]).tobytes() for x, y, ok in zip(a, b, same.tolist())]
 
     def _align(self, windows: list[bytes]) -> list[bytes]:
-        """For each window of ids, packed as by ``_encode``: numbers of groups and links, the links, and the groups as text."""
-        out = []
-        for window in windows:
-            packed = np.frombuffer(window, "<u4").tolist()
-            a, b = packed[2:2 + packed[0]], packed[2 + packed[0]:]
-            links, groups = [], []
-            i = j = first_i = first_j = 0
-            ahead = 0
-            while i < len(a) or j < len(b):
-                # Read on with the tokenizer that lags behind.
-                if ahead <= 0:
-                    ahead += self.a_size[a[i]]
-                    i += 1
-                else:
-                    ahead -= self.b_size[b[j]]
-                    j += 1
-                if ahead == 0 and i > first_i and j > first_j:
-                    left, right = a[first_i:i], b[first_j:j]
-                    links += [x << 32 | y for x in left for y in right]
-                    groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))};")
-                    first_i, first_j = i, j
-            out.append(np.array([len(groups), len(links), *links], "<u8").tobytes() + "".join(groups).encode())
-        return out
+        """For each window of ids, packed as by ``_encode``: numbers of groups and links, the links, and the groups as text.
+
+        Both kinds of tokens cover the same bytes of each window, so all windows can be read end to end.
+        """
+        packed = np.frombuffer(b"".join(windows), "<u4").astype(np.int64)
+        at = np.r_[0, np.cumsum([len(w) // 4 for w in windows])]
+        n_a, n_b = packed[at[:-1]], packed[at[:-1] + 1]
+        a, b = packed[_ranges(at[:-1] + 2, n_a)], packed[_ranges(at[1:] - n_b, n_b)]
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        a_first, b_first = (np.searchsorted(group, np.arange(len(common) + 1)) for group in (a_group, b_group))
+        partners = np.diff(b_first)[a_group]
+        links = np.repeat(a, partners) << 32 | b[_ranges(b_first[a_group], partners)]
+        # Each group reads as its A tokens and then its B tokens, with the mark behind each token.
+        words = np.zeros(len(a) + len(b), np.int64)
+        a_last, b_last = (np.r_[np.diff(group) > 0, True] for group in (a_group, b_group))
+        words[np.arange(len(a)) + b_first[a_group]] = a + a_last * len(self.a_size)
+        words[np.arange(len(b)) + a_first[b_group + 1]] = b + b_last * len(self.b_size) + 2 * len(self.a_size)
+        text = tx.as_bytes(self.words.take(pa.array(words)))
+        a_cuts, b_cuts = np.r_[0, np.cumsum(n_a)], np.r_[0, np.cumsum(n_b)]
+        text_cuts, link_cuts = text.bounds[a_cuts + b_cuts].tolist(), np.r_[0, np.cumsum(partners)][a_cuts]
+        groups = np.diff(np.searchsorted(a_first, a_cuts))
+        heads = np.c_[groups, np.diff(link_cuts)].astype("<u8").tobytes()
+        link_bytes, text_bytes, link_cuts = links.astype("<u8").tobytes(), text.data.tobytes(), (8 * link_cuts).tolist()
+        return [heads[16 * i:16 * i + 16] + link_bytes[link_cuts[i]:link_cuts[i + 1]] + text_bytes[text_cuts[i]:text_cuts[i + 1]]
+                for i in range(len(windows))]
 
     def encode(self, texts: pa.Array) -> tuple[Tokens, Tokens, np.ndarray]:
         """Both kinds of tokens of all texts, each with a space before it, and the bounds of the texts in bytes.
@@ -184,28 +200,25 @@ def align_run(pair: TokenPair, texts: pa.Array) -> dict[str, np.ndarray | list]:
     windows, ends = pair.split(a, b, starts)
     n = len(texts)
     text = np.searchsorted(starts, ends) - 1
-    if len(windows):
-        values, places = pair.windows.distinct(windows)
-        heads = np.array([np.frombuffer(v, "<u8", 2) for v in values]).astype(np.int64)
-        known, places = [np.frombuffer(v, "<u8", k, 16) for v, k in zip(values, heads[:, 1])], places.to_numpy()
-        begun = np.r_[0, np.cumsum(heads[:, 1])]
-        found, names = np.unique(np.concatenate(known), return_inverse=True)
-        size = heads[places, 1]
-        link = names[_ranges(begun[places], size)]
-        seen, times = np.unique(np.repeat(text, size) * len(found) + link, return_counts=True)
-        groups = pa.array([v[16 + 8 * k:] for v, k in zip(values, heads[:, 1])], pa.large_binary()).take(pa.array(places))
-        groups = tx.as_bytes(groups)
-    else:
-        heads, places, found, seen, times = np.zeros((1, 2), np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        groups = tx.Bytes(np.zeros(0, np.uint8), np.zeros(1, np.int64))
+    values, places = pair.windows.distinct(windows)
+    known, places = tx.as_bytes(pa.array(values, pa.large_binary())), places.to_numpy()
+    begun = known.bounds[:-1]
+    heads = known.data[_ranges(begun, np.full(len(values), 16))].view("<i8").reshape(-1, 2)
+    linked = known.data[_ranges(begun + 16, 8 * heads[:, 1])].view("<i8")
+    found, names = np.unique(linked, return_inverse=True)
+    size = heads[places, 1]
+    link = names[_ranges((np.cumsum(heads[:, 1]) - heads[:, 1])[places], size)]
+    seen, times = np.unique(np.repeat(text, size) * len(found) + link, return_counts=True)
+    written = begun + 16 + 8 * heads[:, 1]
+    length = (known.bounds[1:] - written)[places]
+    listed = memoryview(known.data[_ranges(written[places], length)])
     of, place = np.divmod(seen, max(len(found), 1))
-    cuts = groups.bounds[np.searchsorted(text, np.arange(n + 1))]
-    listed = memoryview(np.ascontiguousarray(groups.data))
+    cuts = np.r_[0, np.cumsum(length)][np.searchsorted(text, np.arange(n + 1))]
     return {
         "n_a": np.diff(np.searchsorted(a.ends, starts, "right")), "n_b": np.diff(np.searchsorted(b.ends, starts, "right")),
         "n_groups": np.bincount(text, heads[places, 0], n).astype(np.int64), "n_links": np.bincount(text, heads[places, 1], n).astype(np.int64),
         "groups_sha256": [hashlib.sha256(listed[lo:hi - 1]).hexdigest() if hi > lo else "" for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist())],
-        "links": found.astype(np.int64), "held": np.bincount(place, minlength=len(found)),
+        "links": found, "held": np.bincount(place, minlength=len(found)),
         "bounds": np.searchsorted(of, np.arange(n + 1)), "place": place, "times": times}
 
 
@@ -225,7 +238,7 @@ def align(documents: DataFrame, byte_tokenizer: str, piece_model: str, key: str
         pair = token_pair(byte_tokenizer, piece_model)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at, run in tx.numbered_runs(batch.column("text"), RUN_BYTES):
+            for at, run in tx.numbered_runs(batch.column("text"), tx.RUN_BYTES):
                 r = align_run(pair, run)
                 n, one = len(run), np.array([0, len(run)])
                 keys = batch.column("key").slice(at, n)
