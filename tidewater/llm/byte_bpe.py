@@ -186,11 +186,22 @@ def encode_text(text: Column, ranks: str) -> Column:
     give an empty value.
     """
     def encode(texts: pa.Array) -> pa.Array:
-        return tx.in_runs(codec(ranks).encode, texts, pa.binary(), tx.MEMO_RUN_BYTES)
+        return tx.in_runs(codec(ranks).encode, texts, pa.binary())
 
     return tx.computed(encode, "binary", text)
 
 
+def encode_and_decode(text: Column, ranks: str) -> Column:
+    """Struct of the text's packed token ``ids`` and the ``decoded`` bytes of these ids, from one Python step."""
+    kind = pa.struct([("ids", pa.binary()), ("decoded", pa.binary())])
+
+    def both(run: pa.Array) -> pa.Array:
+        ids = codec(ranks).encode(run)
+        return pa.StructArray.from_arrays([ids.cast(pa.binary()), codec(ranks).decode(ids).cast(pa.binary())], fields=list(kind))
+
+    return tx.computed(lambda texts: tx.in_runs(both, texts, kind), "struct<ids:binary,decoded:binary>", text)
+
+
 def decode_ids(ids: Column, ranks: str) -> Column:
     """The bytes that packed token ids stand for, as a binary column; null counts as no ids."""
     def decode(packed: pa.Array) -> pa.Array:

@@ -91,12 +91,10 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's byte-level token ids, and the digest of the decoded bytes."""
-    ranks = _tokenizer(BYTE_RANKS)
-    ids = F.col("ids")
-    return (_documents(spark, folder).select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
-            .select("doc_id", "ids", byte_bpe.decode_ids(ids, ranks).alias("decoded"))
-            .select("doc_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
-                    F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    token = F.col("token")
+    return _documents(spark, folder).select("doc_id", byte_bpe.encode_and_decode(F.col("text"), _tokenizer(BYTE_RANKS)).alias("token")).select(
+        "doc_id", (F.octet_length(token.ids) / 4).cast("long").alias("n_tokens"),
+        F.sha2(token.ids, 256).alias("ids_sha256"), F.sha2(token.decoded, 256).alias("decoded_sha256"))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
