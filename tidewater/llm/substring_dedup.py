@@ -110,22 +110,40 @@ def sort_suffixes(text: Extensions, starts: np.ndarray, group: np.ndarray) -> np
         order, width = merged, 2 * width
 
 
-def repeated(contexts: pa.Table) -> pa.RecordBatch:
-    """Parts of texts covered by strings that occur earlier, from whole groups of equal anchors.
+def _spans(names: pa.Array, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([names, pa.array(begin), pa.array(end)], names=["name", "begin", "end"])
+
 
-    Rows come in the order of anchor, document and place.
+def merge_copies(contexts: pa.Table) -> tuple[pa.Table, pa.RecordBatch]:
+    """The first of all equal contexts, and the parts of texts that the others cover.
+
+    All strings of a later copy occur in the first one, so it needs no sort. Rows come in the order
+    of anchor, document and place, and those left keep it.
     """
-    anchor = contexts["anchor"].to_numpy()
-    text = contexts["context"].combine_chunks()
+    contexts = contexts.combine_chunks()
     first, place = contexts["first"].to_numpy(), contexts["place"].to_numpy()
+    text = contexts["context"].combine_chunks()
     b = tx.as_bytes(text)
-    # Equal contexts need no sort: all strings of the later ones occur in the first.
     size = np.diff(b.bounds)
-    key = tx.mix(anchor.view(np.uint64)) + tx.span_hashes(b.data, b.bounds[:-1], b.bounds[1:]) + (place - first).astype(np.uint64)
+    key = tx.mix(contexts["anchor"].to_numpy().view(np.uint64)) + tx.span_hashes(b.data, b.bounds[:-1], b.bounds[1:]) + (place - first).astype(np.uint64)
     _, original, of = np.unique(key, return_index=True, return_inverse=True)
     copy = original[of] != np.arange(len(key))
-    copy[copy] = [text[int(i)].equals(text[int(j)]) for i, j in zip(np.flatnonzero(copy), original[of[copy]])]
-    rows = np.flatnonzero(~copy)
+    later = np.flatnonzero(copy)
+    same = [a == c for at in range(0, len(later), 10_000) for a, c in zip(*(text.take(pa.array(rows[at:at + 10_000])).to_pylist() for rows in (later, original[of[later]])))]
+    copy[later] = same
+    return contexts.filter(pa.array(~copy)), _spans(contexts["name"].combine_chunks().filter(pa.array(copy)), first[copy], (first + size)[copy])
+
+
+def repeated(contexts: pa.Table) -> pa.RecordBatch:
+    """Parts of texts covered by strings that occur earlier, from whole groups of equal anchors.
+
+    Rows come in the order of anchor, document and place, without copies.
+    """
+    anchor = contexts["anchor"].to_numpy()
+    first, place = contexts["first"].to_numpy(), contexts["place"].to_numpy()
+    b = tx.as_bytes(contexts["context"].combine_chunks())
+    size = np.diff(b.bounds)
+    rows = np.arange(len(size))
 
     count = size[rows] - LENGTH + 1
     row = np.repeat(rows, count)
@@ -148,26 +166,33 @@ def repeated(contexts: pa.Table) -> pa.RecordBatch:
     found = np.sort(np.r_[row[later] * (1 << 32) + step[later]])
     cut = np.r_[True, np.diff(found) != 1] if len(found) else np.zeros(0, bool)
     lo, hi = found[cut], found[np.r_[cut[1:], True]] if len(found) else found
-    owner = np.r_[lo >> 32, np.flatnonzero(copy)]
-    begin = np.r_[first[lo >> 32] + (lo & 0xFFFFFFFF), first[copy]]
-    end = np.r_[first[hi >> 32] + (hi & 0xFFFFFFFF) + LENGTH, (first + size)[copy]]
-    return pa.record_batch([contexts["name"].combine_chunks().take(pa.array(owner)), pa.array(begin), pa.array(end)], names=["name", "begin", "end"])
+    owner = lo >> 32
+    names = contexts["name"].combine_chunks().take(pa.array(owner))
+    return _spans(names, first[owner] + (lo & 0xFFFFFFFF), first[owner] + (hi & 0xFFFFFFFF) + LENGTH)
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, rows = [], 0
+    """Repeated parts of texts from contexts in the order of their anchors.
+
+    Copies are merged as they come, so an anchor takes the memory of its different contexts.
+    """
+    held, rows, most = [], 0, CONTEXTS
     for batch in batches:
         held.append(batch)
         rows += len(batch)
-        if rows >= CONTEXTS:
-            table = pa.Table.from_batches(held)
+        if rows >= most:
+            table, copies = merge_copies(pa.Table.from_batches(held))
+            yield copies
             anchor = table["anchor"].to_numpy()
             whole = int(np.searchsorted(anchor, anchor[-1]))
             if whole:
                 yield repeated(table.slice(0, whole))
             held, rows = table.slice(whole).to_batches(), len(table) - whole
+            most = max(CONTEXTS, 2 * rows)
     if rows:
-        yield repeated(pa.Table.from_batches(held))
+        table, copies = merge_copies(pa.Table.from_batches(held))
+        yield copies
+        yield repeated(table)
 
 
 def _anchor_hashes(texts: pa.Array) -> pa.Array:
