@@ -290,3 +290,38 @@ def test_empty_tables(empty, tmp_path):
     assert token_files.write_token_files(empty, f"{tmp_path}/t", f"{FOLDER}/word_bpe_49k.json", 2).count() == 0
     assert language_id.train(empty, f"{FOLDER}/byte_bpe_multi_50k.tiktoken") is None
     assert personal_data.train(empty).weights["card"] == [0.0] * 5
+
+
+def test_long_numbers_take_little_time_and_leading_zeros_count_for_nothing():
+    """Addresses are made up; the last one has parts of many thousand digits."""
+    assert personal_data.pattern_spans("7" * 1_000_000 + " x") == []
+    text = "0" * 5000 + "1.2.3." + "0" * 5000 + "4 and 1.2.3.4000 and 9.9.9.9"
+    assert [s for s in personal_data.pattern_spans(text) if s[0] == "ip"] == [("ip", 0, 10007), ("ip", len(text) - 7, len(text))]
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, text, "a", "good", "mine", 7, "kept", "s", "v")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, quality string, overlaps string, _hash int, _spans string, spans string, verdict string")
+    spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert [tuple(r) for r in stage(spark, docs, str(tmp_path)).collect()] == rows
+
+
+def test_shards_accept_clashing_columns_and_spread_rows_without_a_key(spark, tmp_path):
+    docs = spark.createDataFrame([(None, f"text {i}", i, "s") for i in range(200)], "doc_id bigint, text string, shard int, Slot string")
+    out = sharding.shuffle_into_shards(docs, f"{tmp_path}/out", shards=4, bucket_bytes=500)
+    assert sorted(r.shard_ for r in out.select("shard_").collect()) == list(range(200))
+    assert {r["count"] for r in out.groupBy("shard").count().collect()} == {50}
+
+
+def test_copies_of_an_anchor_are_merged_before_the_sort(spark, monkeypatch):
+    """Far more equal passages than are held at once."""
+    monkeypatch.setattr(substring_dedup, "CONTEXTS", 40)
+    import pyarrow as pa
+    passage = bytes(range(65, 91)) * 8
+    contexts = pa.Table.from_pydict({"name": list(range(300)), "anchor": [5] * 300, "place": [10] * 300, "first": [0] * 300,
+                                     "context": [passage if i % 50 else passage[:150] + b"%d" % i * 20 for i in range(300)]})
+    spans = pa.Table.from_batches(substring_dedup._resolve(iter(contexts.to_batches(max_chunksize=30))))
+    whole = {n for n, lo, hi in zip(*(spans[c].to_pylist() for c in ("name", "begin", "end"))) if (lo, hi) == (0, len(passage))}
+    assert whole == {i for i in range(2, 300) if i % 50}

@@ -130,22 +130,23 @@ def host_verdicts(measured: DataFrame, host: str, rules: Rules) -> DataFrame:
     return hosts.select("host", "n", "failed", shrunk.alias("share"), (shrunk > rules.max_host_share).alias("bad"))
 
 
-def apply_rules(docs: DataFrame, rules: Rules | None = None, text: str = "text", host: str = "source") -> DataFrame:
-    """``docs`` with a struct column ``quality``: the measures, ``failed``, ``bad_host`` and ``kept``.
+def apply_rules(docs: DataFrame, rules: Rules | None = None, text: str = "text", host: str = "source",
+                into: str = "quality") -> DataFrame:
+    """``docs`` with a struct column ``into``: the measures, ``failed``, ``bad_host`` and ``kept``.
 
     Rows are judged one by one, so repeated rows get equal verdicts; a null host is a host of its
     own. The documents are scanned twice, once for the hosts and once for the verdicts; only the
-    counts per host are shuffled, never texts. A column of ``docs`` named ``quality`` is replaced.
+    counts per host are shuffled, never texts. A column of ``docs`` of that name is replaced.
     """
     rules = rules or Rules()
     hosts = host_verdicts(docs.select(F.col(host), measures(F.col(text)).alias("quality")), host, rules)
     bad = hosts.filter("bad").select(F.col("host").alias("_bad_host"))
-    out = docs.withColumn("quality", measures(F.col(text))).join(bad, F.col(host).eqNullSafe(F.col("_bad_host")), "left")
+    out = docs.withColumn(into, measures(F.col(text))).join(bad, F.col(host).eqNullSafe(F.col("_bad_host")), "left")
     # A null host joins as null, which looks like no match; its verdict is one value for all rows.
     null_is_bad = bool(hosts.filter("host is null and bad").take(1))
     bad_host = F.when(F.col(host).isNull(), F.lit(null_is_bad)).otherwise(F.col("_bad_host").isNotNull())
-    m = F.col("quality")
+    m = F.col(into)
     failed = fails(m, rules)
-    return out.withColumn("quality", F.struct(
+    return out.withColumn(into, F.struct(
         *[m[c].alias(c) for c in MEASURES], failed.alias("failed"), bad_host.alias("bad_host"),
         (~failed & ~(bad_host & doubtful(m, rules))).alias("kept"))).drop("_bad_host")

@@ -64,17 +64,19 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 40, seed: int
     The columns are those of ``docs``, then ``slot`` (a record's place in its shard, without gaps
     from 0) and ``shard``. The order depends on the rows, the seed and the bucket size alone, so a
     task that runs again writes the same rows. Rows of equal key share a bucket, in any order
-    between equal rows. An empty table gives an empty result.
+    between equal rows; rows without a key are dealt by their text. An empty table gives an empty
+    result. Columns of ``docs`` that are named ``shard`` or ``slot`` get an underscore behind their name.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     spark = docs.sparkSession
+    docs = docs.toDF(*[f"{c}_" if c.lower() in ("shard", "slot") else c for c in docs.columns])
     size = docs.agg(F.sum(row_size(F.col(text))).alias("bytes"), F.count(F.lit(1)).alias("rows")).first()
     schema = T.StructType([*docs.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
     if not size["rows"]:
         return spark.createDataFrame([], schema)
     buckets = -(-size["bytes"] // bucket_bytes)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.when(F.col(key).isNull(), F.col(text))), F.lit(buckets))
     counts = workspace.checkpoint(docs.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_rows")))
     # One row for each bucket of many megabytes: short enough for a running sum and a broadcast.
     before = counts.select("_bucket", F.expr("sum(_rows) over (order by _bucket) - _rows").alias("_before"))
