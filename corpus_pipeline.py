@@ -17,9 +17,17 @@ from tidewater import workspace
 from tidewater.llm import byte_bpe, decontamination, jaccard_join, personal_data, quality_rules
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` does not use, whatever the case of its letters."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality_rules.apply_rules(docs).filter("quality.kept").select(docs.columns)
+    verdict = _free(docs, "verdict")
+    return quality_rules.apply_rules(docs, into=verdict).filter(F.col(verdict).kept).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,25 +37,28 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Texts without words are no duplicates of each other.
     """
     has_words = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
-    worded = docs.filter(has_words).withColumn("_hash", F.xxhash64("text"))
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_hash").alias("hash"))
+    text_hash = _free(docs, "text_hash")
+    worded = docs.filter(has_words).withColumn(text_hash, F.xxhash64("text"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(text_hash).alias("hash"))
     linked = jaccard_join.link_similar(worded.select(row.alias("row"), "text"), "row")
     dropped = linked.filter("row != component_id").select("row.id", "row.hash").distinct()
-    kept = worded.join(dropped, worded["doc_id"].eqNullSafe(dropped["id"]) & (worded["_hash"] == dropped["hash"]), "left_anti")
-    return kept.dropDuplicates(["doc_id", "_hash"]).select(docs.columns).union(docs.filter(~has_words))
+    kept = worded.join(dropped, worded["doc_id"].eqNullSafe(dropped["id"]) & (worded[text_hash] == dropped["hash"]), "left_anti")
+    return kept.dropDuplicates(["doc_id", text_hash]).select(docs.columns).union(docs.filter(~has_words))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontamination.find_overlaps(docs, benchmark).filter(F.size("overlaps") == 0).select(docs.columns)
+    found = _free(docs, "overlaps")
+    return decontamination.find_overlaps(docs, benchmark, into=found).filter(F.size(found) == 0).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind; ``n_chars`` follows the new text."""
     model = personal_data.train(docs)
-    found = docs.withColumn("_spans", personal_data.find_spans(F.col("text"), model))
-    masked = found.withColumn("text", personal_data.mask_spans(F.col("text"), F.col("_spans")))
+    spans = _free(docs, "spans")
+    found = docs.withColumn(spans, personal_data.find_spans(F.col("text"), model))
+    masked = found.withColumn("text", personal_data.mask_spans(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)
