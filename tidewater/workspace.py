@@ -16,10 +16,16 @@ folder. Lineage is cut by writing a stage table into ``spark.checkpoint.dir`` (n
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.tidewater.output.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_stage_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -53,19 +59,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(configured or f"{output_root(spark)}/_checkpoints")
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Delete each query's shuffle files when it ends, not whenever the driver next collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet stage table in the checkpoint folder and read it back.
 
     One job computes and writes the rows; the returned DataFrame has a short lineage
     and, unlike an RDD checkpoint, is a file scan, so later steps still get column
     pruning and filter pushdown. Each call writes a fresh folder under the
-    application's checkpoint folder.
+    application's checkpoint folder, which :func:`discard` deletes.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     path = f"{spark.sparkContext.getCheckpointDir().rstrip('/')}/stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    with _shuffles_freed(spark):
+        df.write.parquet(path)
+    stage = spark.read.schema(df.schema).parquet(path)
+    _stage_paths[stage] = path
+    return stage
+
+
+def discard(*stages: DataFrame) -> None:
+    """Delete stage tables that :func:`checkpoint` returned, once no later query reads them."""
+    for stage in stages:
+        sc = stage.sparkSession.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(_stage_paths.pop(stage))
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
