@@ -17,6 +17,8 @@ loses a link.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -93,16 +95,19 @@ def _whole_sets(text: Column, words: int) -> Column:
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """Columns ``set`` and ``root``, the smallest member of each connected group of links ``a``, ``b``."""
+    """Stage table of ``set`` and ``root``, the smallest member of each connected group of links ``a``, ``b``."""
     both = workspace.checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
-    roots = workspace.checkpoint(both.groupBy(F.col("a").alias("set")).agg(F.least(F.min("b"), F.first("a")).alias("root")))
+    roots = workspace.checkpoint(both.groupBy(F.col("a").alias("set")).agg(F.least(F.min("b"), F.first("a")).alias("root")).withColumn("old", F.col("root")))
     while True:
-        near = both.join(roots, both.b == roots.set).groupBy(F.col("a").alias("set")).agg(F.min("root").alias("near"))
-        step = roots.join(near, "set").select("set", F.least("root", "near").alias("next"), "root")
-        far = roots.select(F.col("set").alias("next"), F.col("root").alias("far"))
+        known = roots.select("set", "root")
+        near = both.join(known, both.b == known.set).groupBy(F.col("a").alias("set")).agg(F.min("root").alias("near"))
+        step = known.join(near, "set").select("set", F.least("root", "near").alias("next"), "root")
+        far = known.select(F.col("set").alias("next"), F.col("root").alias("far"))
         step = workspace.checkpoint(step.join(far, "next", "left").select("set", F.least("next", "far").alias("root"), F.col("root").alias("old")))
-        roots = step.select("set", "root")
-        if step.filter("root != old").isEmpty():
+        workspace.discard(roots)
+        roots = step
+        if roots.filter("root != old").isEmpty():
+            workspace.discard(both)
             return roots
 
 
@@ -165,6 +170,8 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     profiles = workspace.checkpoint(
         docs.select(F.col(key).alias("id"), row, _profiles(F.col(text), words, percent).alias("p")).select("id", "row", profile.set.alias("set"), profile.size.alias("size"), profile.low.alias("low")))
     lows = workspace.checkpoint(profiles.filter(F.size("low") > 0).groupBy("set", "size").agg(F.first("low").alias("low"), F.min("row").alias("row")))
+    members = workspace.checkpoint(profiles.select("id", "set", "size"))
+    workspace.discard(profiles)
 
     # Sets that share too little with the rest of the corpus go, first by their smallest n-grams, then by all.
     least = F.expr(f"cast(ceil({percent} * size / 100) as int)")
@@ -185,10 +192,11 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     groups = (keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set")).alias("members")).filter("n > 1")
               .groupBy("n", "members").agg(F.min("key").alias("key")).select("key"))
     keyed = workspace.checkpoint(keyed.join(groups, "key").select("key", "set", "size", "shared"))
+    workspace.discard(sets)
 
-    links, tested, roots = None, None, keyed.select("set").distinct().withColumn("root", F.col("set"))
+    tests, links, roots = [], [], workspace.checkpoint(keyed.select("set").distinct().withColumn("root", F.col("set")))
     for turn in range(STAR_ROUNDS + 1):
-        placed = keyed.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+        placed = keyed.join(roots.select("set", "root"), "set", "left").withColumn("root", F.coalesce("root", "set"))
         # First the set with the fewest n-grams of its own: edited copies are closest to their original.
         own = (F.col("size") - F.col("shared")) / F.col("size") if turn == 0 else F.lit(0.0)
         of = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.mode("root").alias("main"),
@@ -204,13 +212,14 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", words
             other = open_.select("key", F.col("set").alias("y"), F.col("root").alias("root_y"), F.col("own").alias("own_y"))
             pairs = one.join(other, "key").filter((F.col("root_x") != F.col("root_y")) & fits(F.col("own_x"), F.col("own_y"))).select("x", "y")
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        pairs = workspace.checkpoint(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        found = workspace.checkpoint(_similar(pairs, lows, wholes, percent))
-        tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
-        roots = connected(links)
-
-    named = profiles.select("id", "set", "size").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+        tested = reduce(DataFrame.union, tests) if tests else None
+        tests.append(workspace.checkpoint(pairs.join(tested, ["a", "b"], "left_anti") if tests else pairs))
+        links.append(workspace.checkpoint(_similar(tests[-1], lows, wholes, percent)))
+        workspace.discard(roots)
+        roots = connected(reduce(DataFrame.union, links))
+    workspace.discard(lows, wholes, keyed, *tests, *links)
+
+    named = members.join(roots.select("set", "root"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     first = named.filter("size > 0").groupBy("root").agg(F.min("id").alias("first"))
     return named.join(first, "root", "left").select(
         F.col("id").alias(key), F.col("size").cast("long").alias("n_shingles"),
