@@ -104,25 +104,26 @@ def test_token_files_hold_the_ids_in_order(docs, tmp_path):
     assert not first.sequence(0).flags.owndata
 
 
-def _components(texts: list[str | None]) -> dict[int, tuple[int, int]]:
+def _components(texts: list[str | None], size: int = 5, percent: int = 80) -> dict[int, tuple[int, int]]:
     """Set size and smallest linked key of each text, from all pairs."""
     sets = []
     for text in texts:
         words = WORD.findall((text or "").lower())
-        sets.append({tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set()))
+        sets.append({tuple(words[i:i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set()))
     part = list(range(len(sets)))
     for i, j in combinations(range(len(sets)), 2):
-        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
             part = [min(part[i], part[j]) if p in (part[i], part[j]) else p for p in part]
     return {i: (len(s), part[i]) for i, s in enumerate(sets)}
 
 
-def _linked(docs) -> dict[int, tuple[int, int]]:
-    return {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_similar(docs).collect()}
+def _linked(docs, **settings) -> dict[int, tuple[int, int]]:
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_similar(docs, **settings).collect()}
 
 
 def test_components_match_all_pairs(docs):
     assert _linked(docs) == _components(_texts())
+    assert _linked(docs, words=4, percent=85) == _components(_texts(), 4, 85)
 
 
 def test_edited_copies_and_a_common_passage_match_all_pairs(spark):
@@ -184,6 +185,18 @@ def test_repeats_are_cut_as_by_brute_force(docs):
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == (len(data), len(data) - len(kept), len(re.findall(b"x+", gone)), kept)
 
 
+def test_repeats_in_documents_without_a_key_go_last(spark):
+    rng = random.Random(21)
+    prose = lambda: " ".join(f"w{rng.randrange(5000)}" for _ in range(60))
+    a, b, c = prose(), prose(), prose()
+    docs = spark.createDataFrame([(None, a), (None, b + a), (2, c + a), (None, c)], "doc_id bigint, text string")
+    got = {(r.doc_id, r.n_bytes): (bytes(r.kept).decode(), r.n_spans) for r in substring_dedup.remove_repeats(docs).collect()}
+    assert got[2, len(c + a)] == (c + a, 0)
+    assert got[None, len(a)] == ("", 1) and got[None, len(c)] == ("", 1)
+    kept, spans = got[None, len(b + a)]
+    assert spans == 1 and b.startswith(kept[:-1])
+
+
 def test_benchmark_passages_survive_replaced_words(spark, docs):
     item = " ".join(f"word{i}" for i in range(30))
     changed = " ".join("other" if i % 9 == 4 else w for i, w in enumerate(item.split()))

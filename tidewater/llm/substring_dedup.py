@@ -245,29 +245,34 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     A byte goes if a string of 100 bytes that covers it also starts earlier: in a document with a
     smaller key or further ahead in the same one. ``kept`` has the remaining bytes, which may begin
-    or end inside a character. Rows that repeat a key and a text are one document; a null text is
-    empty. Shorter texts stay whole.
+    or end inside a character. Rows that repeat a key and a text are one document; null keys come
+    last, and a null text is empty. Shorter texts stay whole.
     """
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    ordered = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"))
+    rows = docs.select(ordered.alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     name = F.xxhash64("text", F.octet_length("text"))
     listed = workspace.checkpoint(rows.select("id", name.alias("name"), F.octet_length("text").alias("size"), tx.computed(_anchor_hashes, "array<bigint>", F.col("text")).alias("anchors")))
     # Of equal texts only the first can keep a byte, so the others are not searched.
     originals = workspace.checkpoint(listed.filter(f"size >= {LENGTH}").groupBy("name").agg(F.min("id").alias("id"), F.first("anchors").alias("anchors")))
+    first = originals.select("name", F.col("id").alias("first"))
+    listed_once = workspace.checkpoint(listed.select("id", "name", "size").distinct().join(first, "name"))
+    workspace.discard(listed)
     filed = originals.select("name", F.posexplode("anchors").alias("number", "anchor"))
     twice = filed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     wanted = filed.join(twice, "anchor").groupBy("name").agg(F.sort_array(F.collect_list("number")).alias("wanted"))
     wanted = workspace.checkpoint(wanted.join(originals.select("name", "id"), "name"))
+    workspace.discard(originals)
     context = tx.computed(_contexts, "array<struct<anchor:bigint,place:bigint,first:bigint,context:binary>>", F.col("text"), F.col("wanted"))
     contexts = (rows.withColumn("name", name).join(wanted, ["id", "name"]).dropDuplicates(["name"])
                 .select("id", "name", F.explode(context).alias("c")).select("id", "name", "c.*"))
     parts = (contexts.repartition("anchor").sortWithinPartitions("anchor", "id", "place").drop("id")
              .mapInArrow(_resolve, "name bigint, begin bigint, end bigint"))
     spans = workspace.checkpoint(parts.groupBy("name").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
+    workspace.discard(wanted)
 
-    first = originals.select("name", F.col("id").alias("first"))
-    spans = (listed.select("id", "name", "size").distinct().join(first, "name").join(spans, "name", "left")
+    spans = (listed_once.join(spans, "name", "left")
              .select("id", "name", F.when(F.col("id") != F.col("first"), F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end"))))
                      .otherwise(F.col("spans")).alias("spans")).filter("spans is not null"))
     cut = tx.computed(_cut, "struct<kept:binary,n_removed:bigint,n_spans:bigint>", F.col("text"), F.col("spans"))
     return (rows.withColumn("name", name).join(spans, ["id", "name"], "left")
-            .select(F.col("id").alias(key), F.octet_length("text").cast("long").alias("n_bytes"), cut.alias("cut")).select(key, "n_bytes", "cut.*"))
+            .select(F.col("id.key").alias(key), F.octet_length("text").cast("long").alias("n_bytes"), cut.alias("cut")).select(key, "n_bytes", "cut.*"))
