@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater import workspace
 from tidewater.config import DEFAULT, BacktestConfig
 from tidewater.functions.columns import BOOK, BOOK_DATE, DATE, KEY
-from tidewater.operators import allocation, events, gate, panel, performance, rebalancing, risk, segments, signals, windows
+from tidewater.operators import allocation, events, gate, panel, performance, rebalancing, risk, segments, signals, sweep, windows
 from tidewater.operators.gate import FOLD
 from tidewater.plans import pipeline as pl
 from tidewater.plans.pipeline import Pipeline
@@ -34,6 +34,10 @@ SEGMENT_START = "2010-01-01"
 SEGMENT_END = "2025-01-01"
 SEGMENT_STEP = 12
 REBASE_START = "2020-01-01"
+# settings that are compared with each other, in all combinations
+SWEEP_ALPHAS = [0.0, 0.35, 0.7, 1.0]
+SWEEP_VOL_LOOKBACKS = [21, 63, 126]
+SWEEP_REGIME_THRESHOLDS = [-0.25, -0.10, 0.0]
 SLICE_START = "2020-01-01"
 SLICE_ASSET_CLASS = "govt_bond"
 
@@ -417,6 +421,19 @@ def ablation_comparison(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Return, risk and drawdown per book for all combinations of overlay share, volatility lookback and regime threshold.
+
+    The gate is fitted once: none of these settings changes its training rows.
+    """
+    p = Pipeline(spark, root)
+    p.validate()
+    signal = workspace.checkpoint(p.gated_signal.select(*KEY, "signal"))
+    daily = sweep.daily_returns(p.score, signal, p.returns, p.book_assets, p.roles,
+                                SWEEP_ALPHAS, SWEEP_VOL_LOOKBACKS, SWEEP_REGIME_THRESHOLDS, p.cfg)
+    return sweep.compare_settings(daily, p.cfg)
+
+
 # ---- performance pieces (on the stand-in constrained weights) -------------
 
 def held_weights(spark: SparkSession, root: str) -> DataFrame:
