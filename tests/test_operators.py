@@ -37,6 +37,15 @@ def test_rolling_zscore_lookback_four(spark):
     approx(column(df, "z"), [None, 0.707107, 1.091089, 0.833333, 0.5, None])
 
 
+def test_window_tasks_follow_the_number_of_rows(spark):
+    books = [series(spark, [float(i + 1) for i in range(20)], inst=inst) for inst in range(40)]
+    grid = spark.createDataFrame([row for book in books for row in book.collect()], GRID)
+    dealt = windows.by_series(grid, rows_per_task=20)
+    assert dealt.rdd.getNumPartitions() >= 40
+    sizes = [len({r["instrument_id"] for r in part}) for part in dealt.rdd.glom().collect()]
+    assert sum(sizes) == 40 and max(sizes) < 10
+
+
 def test_log_returns_leave_gaps(spark):
     df = windows.log_returns(series(spark, [100.0, 110.0, None, 121.0]))
     approx(column(df, "log_ret"), [None, 0.095310, None, None])
