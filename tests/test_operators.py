@@ -241,3 +241,17 @@ def test_pivot_by_basket_position_round_trips(spark):
                 for r in long.filter(F.col("price").isNotNull()).collect()}
     got = [(r["book_id"], r["instrument_id"], r["trade_date"], r["price"]) for r in back.collect()]
     assert len(got) == len(expected) and set(got) == expected
+
+
+def test_pivot_of_a_large_basket_continues_on_sheets(spark):
+    basket = spark.createDataFrame([(1, 10 + k, k, None, None) for k in range(250)] + [(2, 11, 0, None, None)], BASKET)
+    long = spark.createDataFrame([(1, 10 + k, D0, k, float(k)) for k in range(250)] + [(2, 11, D0, 0, 7.0)], GRID)
+    wide = panel.panel_pivot(long, "price", basket)
+    assert wide.columns == ["book_id", "trade_date", "sheet", *[f"a{k}" for k in range(100)]]
+    rows = {(r["book_id"], r["sheet"]): list(r)[3:] for r in wide.collect()}
+    assert rows == {(1, 0): [float(k) for k in range(100)], (1, 1): [float(k) for k in range(100, 200)],
+                    (1, 2): [float(k) for k in range(200, 250)] + [None] * 50, (2, 0): [7.0] + [None] * 99}
+    header = {(r["book_id"], r["sheet"], r["column"]): r["instrument_id"] for r in panel.pivot_header(basket).collect()}
+    assert len(header) == 251 and header[1, 2, "a49"] == 259
+    back = [tuple(r) for r in panel.panel_unpivot(wide, "price", basket).collect()]
+    assert sorted(back) == sorted((r["book_id"], r["instrument_id"], r["trade_date"], r["price"]) for r in long.collect())
