@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,24 @@ def test_window_tasks_follow_the_number_of_rows(spark):
     assert sum(sizes) == 40 and max(sizes) < 10
 
 
+def test_rolling_windows_sort_each_series_once(spark):
+    sharpe = windows.rolling_sharpe(windows.log_returns(series(spark, [1.0, 2.0, 3.0])), (20, 60, 120))
+    plan = sharpe._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
+def test_moments_of_each_window(spark):
+    quiet = [1e6, -1e6, None, *[1 + i % 3 * 1e-6 for i in range(12)], None, 5.0, 5.0, 5.0, 5.0]
+    x = np.array(quiet, float)
+    count, mean, deviation = windows.moments(x, 4)
+    for i in range(len(x)):
+        known = [v for v in quiet[max(i - 3, 0):i + 1] if v is not None]
+        assert count[i] == len(known)
+        assert mean[i] == pytest.approx(np.mean(known), rel=1e-12)
+        assert deviation[i] == pytest.approx(np.std(known, ddof=1), rel=1e-6) if len(known) > 1 else np.isnan(deviation[i])
+    assert deviation[-1] == 0
+
+
 def test_log_returns_leave_gaps(spark):
     df = windows.log_returns(series(spark, [100.0, 110.0, None, 121.0]))
     approx(column(df, "log_ret"), [None, 0.095310, None, None])
