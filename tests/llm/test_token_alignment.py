@@ -87,3 +87,11 @@ def test_small_runs_of_texts_give_the_same_measures():
 def test_tables_without_text(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert [tuple(r) for r in token_alignment.align(docs, BYTES, PIECES).collect()] == [(i, 0, 0, 0, 0, 0, 0, "") for i, _ in rows]
+
+
+def test_tasks_follow_the_number_of_runs(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "RUNS_PER_TASK", 1)
+    runs = 3 * spark.sparkContext.defaultParallelism
+    docs = spark.range(runs, numPartitions=runs).selectExpr("id AS doc_id", "concat('some words ', id) AS text")
+    aligned = token_alignment.align(docs, BYTES, PIECES)
+    assert aligned.rdd.getNumPartitions() == runs and aligned.count() == runs
