@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.config import BacktestConfig
 from tidewater.operators import allocation, panel, performance, segments, signals, windows
+from tidewater.plans.pipeline import Pipeline
 
 D0 = dt.date(2024, 1, 1)
 GRID = "book_id bigint, instrument_id bigint, trade_date date, asset_ord int, price double"
@@ -274,3 +275,14 @@ def test_pivot_of_a_large_basket_continues_on_sheets(spark):
     assert len(header) == 251 and header[1, 2, "a49"] == 259
     back = [tuple(r) for r in panel.panel_unpivot(wide, "price", basket).collect()]
     assert sorted(back) == sorted((r["book_id"], r["instrument_id"], r["trade_date"], r["price"]) for r in long.collect())
+
+
+def test_another_blend_shares_all_tables_before_the_score(spark):
+    base = Pipeline(spark, "unused")
+    shared = ["grid", "momentum", "carry", "labels", "returns", "vol"]
+    for name in shared:
+        setattr(base, name, spark.range(1))
+    base.score = spark.range(1)
+    other = base.blended(w_mom=1.0, w_carry=0.0)
+    assert all(getattr(other, name) is getattr(base, name) for name in shared)
+    assert "score" not in vars(other) and (other.cfg.w_mom, other.cfg.w_carry) == (1.0, 0.0)
