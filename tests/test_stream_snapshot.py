@@ -64,3 +64,18 @@ def test_snapshot_of_a_book_restated_to_null_disappears(spark, tmp_path):
     basket = spark.createDataFrame([(1, 10, 0, None, None), (2, 10, 0, None, None)], BASKET)
     assert land([1, 2], lambda i: 100 + 3 * math.sin(i * 1.7), 8) == {1, 2}
     assert land([1], lambda i: None, 9) == {2}
+
+
+def test_batches_by_size_do_not_follow_the_number_of_files(spark, tmp_path, monkeypatch):
+    from tidewater.sources.schemas import MARKS
+    from tidewater.streaming import marks_stream
+
+    made = [(1, 10, D0 + dt.timedelta(i), 100 + i % 5, 100 + i % 5, 1, "a", dt.datetime(2024, 6, 1)) for i in range(30)]
+    marks = spark.createDataFrame([(*row[:3], float(row[3]), float(row[4]), *row[5:]) for row in made], MARKS)
+    marks.repartition(6).write.parquet(str(tmp_path / "landing"))
+    basket = spark.createDataFrame([(1, 10, 0, None, None)], BASKET)
+    merge, batches = marks_stream.merge_into, []
+    monkeypatch.setattr(marks_stream, "merge_into", lambda *args: (batches.append(1), merge(*args)))
+    got = momentum_stream(spark, str(tmp_path / "landing"), basket, "sized_live", cfg=CFG, bytes_per_batch=1 << 20)
+    assert len(batches) == 1
+    same(snapshot(got), snapshot(snapshot_from_clean(marks, basket, CFG)))

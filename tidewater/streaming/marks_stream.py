@@ -27,11 +27,14 @@ from tidewater.sources.marks import PARTITION, latest_versions, merge_into, quar
 from tidewater.sources.schemas import MARKS
 
 
-def marks_source(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of ``landing`` with the declared marks schema."""
-    return (spark.readStream.schema(MARKS)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def marks_source(spark: SparkSession, landing: str, files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+    """A stream over the Parquet files of ``landing`` with the declared marks schema.
+
+    ``bytes_per_batch`` takes the place of ``files_per_batch`` if given. Prefer it where every batch has a
+    high fixed cost: how many files hold the same marks depends on the job that wrote them.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(MARKS).option(*limit).parquet(landing)
 
 
 def _run(stream: DataFrame, handler, checkpoint_location: str) -> None:
@@ -105,7 +108,7 @@ def snapshot_from_recent(clean: DataFrame, book_assets: DataFrame, cfg: Backtest
 
 def momentum_stream(spark: SparkSession, landing: str, book_assets: DataFrame,
                     table: str = "momentum_live", files_per_batch: int = 1,
-                    cfg: BacktestConfig = DEFAULT) -> DataFrame:
+                    cfg: BacktestConfig = DEFAULT, bytes_per_batch: int | None = None) -> DataFrame:
     """Keep each book's latest momentum cross-section current as marks stream in.
 
     Each micro-batch is merged into the stream's clean marks table; then the books it
@@ -126,5 +129,5 @@ def momentum_stream(spark: SparkSession, landing: str, book_assets: DataFrame,
         (snap.withColumn("book", F.col(BOOK)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("book").parquet(snap_path))
 
-    _run(marks_source(spark, landing, files_per_batch), handle, workspace.table_path(spark, f"{table}_stream_state"))
+    _run(marks_source(spark, landing, files_per_batch, bytes_per_batch), handle, workspace.table_path(spark, f"{table}_stream_state"))
     return spark.read.parquet(snap_path).drop("book").filter("instrument_id IS NOT NULL")
