@@ -54,6 +54,11 @@ def test_rolling_windows_sort_each_series_once(spark):
     assert plan.count("Sort [") == 1
 
 
+def test_momentum_takes_ratios_and_scores_in_one_pass(spark):
+    plan = signals.momentum_cells(series(spark, [1.0, 2.0, 3.0]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FlatMapGroupsInArrow") == 1
+
+
 def test_moments_of_each_window(spark):
     quiet = [1e6, -1e6, None, *[1 + i % 3 * 1e-6 for i in range(12)], None, 5.0, 5.0, 5.0, 5.0]
     x = np.array(quiet, float)
