@@ -28,3 +28,19 @@ def test_drawdown_is_stored_when_the_job_returns(spark, data_dir):
     plan = jobs.drawdown(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Scan parquet" in plan
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == before
+
+
+def executed_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_joins_of_small_tasks_need_no_sorts(spark):
+    def chain(session):
+        sides = [session.range(1000).select("id", (F.col("id") * n).alias(f"x{n}")) for n in range(4)]
+        joined = sides[0].join(sides[1], "id").join(sides[2], "id").join(sides[3], "id", "left")
+        return session.createDataFrame([(executed_plan(joined),)], "plan string")
+
+    with workspace.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = jobs.in_small_tasks(chain)(spark).first()["plan"]
+    assert plan.count("ShuffledHashJoin") == 3 and "Sort" not in plan
