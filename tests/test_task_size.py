@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidewater import workspace
+from tidewater.operators import signals
 from tidewater.plans import jobs
 
 
@@ -44,3 +45,11 @@ def test_joins_of_small_tasks_need_no_sorts(spark):
     with workspace.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = jobs.in_small_tasks(chain)(spark).first()["plan"]
     assert plan.count("ShuffledHashJoin") == 3 and "Sort" not in plan
+
+
+def test_carry_is_not_broadcast_for_its_small_files(spark):
+    key = "book_id long, instrument_id long, trade_date date"
+    cells = spark.createDataFrame([], f"{key}, asset_ord int, mom double")
+    plan = signals.score_cells(cells, spark.createDataFrame([], f"{key}, carry double"))._jdf.queryExecution().executedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join [book_id" in line and "trade_date" in line)
+    assert "SortMergeJoin" in join
